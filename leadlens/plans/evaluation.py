@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import metrics
 from leadlens.plans import inputs
+from leadlens.plans.sqlparts import BASE_CTES, PR_AREA, ROC_AREA, confusion_sql
 
 
 def baseline_scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +98,40 @@ def approx_area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
 def approx_area_under_pr(spark: SparkSession, folder: str) -> DataFrame:
     """Area under PR from quantile-binned thresholds, within a stated error."""
     return metrics.approx_area(_explicit_scored(spark, folder), "pr")
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+
+def _metric_sql(select: str, source: str = "scored") -> str:
+    return f"WITH {BASE_CTES.strip()},\n{confusion_sql(source).strip()}\n{select}"
+
+
+_F1 = "CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2.0 * precision * recall / (precision + recall) END"
+_F2 = "CASE WHEN 4.0 * precision + recall = 0 THEN 0.0 ELSE 5.0 * precision * recall / (4.0 * precision + recall) END"
+
+THRESHOLD_CONFUSION_SQL = _metric_sql("SELECT threshold, tp, fp, P - tp AS fn, N - fp AS tn FROM m")
+PRECISION_BY_THRESHOLD_SQL = _metric_sql("SELECT threshold, precision FROM m")
+RECALL_BY_THRESHOLD_SQL = _metric_sql("SELECT threshold, recall FROM m")
+F1_BY_THRESHOLD_SQL = _metric_sql(f"SELECT threshold, {_F1} AS f1 FROM m")
+F2_BY_THRESHOLD_SQL = _metric_sql(f"SELECT threshold, {_F2} AS f2 FROM m")
+SCORE_THRESHOLDS_SQL = _metric_sql("SELECT threshold FROM m")
+THRESHOLD_METRICS_SQL = _metric_sql(
+    f"SELECT threshold, tp, fp, precision, recall, fpr, {_F1} AS f1, {_F2} AS f2 FROM m"
+)
+PR_CURVE_SQL = _metric_sql(
+    "SELECT 0 AS point, 0.0::DOUBLE AS recall, 1.0::DOUBLE AS precision "
+    "UNION ALL SELECT point, recall, precision FROM m"
+)
+ROC_CURVE_SQL = _metric_sql(
+    "SELECT 0 AS point, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr "
+    "UNION ALL SELECT point, fpr, recall AS tpr FROM m "
+    "UNION ALL SELECT (SELECT COUNT(*) FROM m) + 1 AS point, 1.0::DOUBLE, 1.0::DOUBLE"
+)
+AREA_UNDER_PR_SQL = _metric_sql(f"SELECT {PR_AREA} AS area FROM m")
+AREA_UNDER_ROC_SQL = _metric_sql(f"SELECT {ROC_AREA} AS area FROM m")
+HOLDOUT_EVALUATION_FIXED_SQL = _metric_sql(
+    f"SELECT COALESCE(MAX(P + N), 0) AS test_rows, COALESCE(MAX(P), 0) AS positives, COALESCE(MAX(N), 0) AS negatives, "
+    f"{ROC_AREA} AS area_under_roc, {PR_AREA} AS area_under_pr FROM m",
+    source="(SELECT * FROM scored WHERE NOT is_train)",
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens.operators import labeling
 from leadlens.operators.sampling import split
 from leadlens.plans import inputs
+from leadlens.plans.sqlparts import LEAD_COLUMNS, with_base
 
 
 def lead_sales_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +48,23 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def sales_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Sale feature rows with is_train by a seeded hash of sale_ref."""
     return inputs.sales_split(spark, folder)
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+LEAD_SALES_JOIN_SQL = with_base(
+    "SELECT l.*, s.sale_ref, s.model, s.colour, s.trim_level, s.engine_litres, s.price_band, s.extras_count "
+    "FROM cl l JOIN cs s ON l.customer_id = s.customer_id"
+)
+CONVERTED_LEADS_SQL = with_base("SELECT * FROM conv")
+UNCONVERTED_LEADS_SQL = with_base("SELECT * FROM unconv")
+LABELED_LEADS_SQL = with_base(f"SELECT {LEAD_COLUMNS}, label FROM labeled")
+CONVERSION_COUNTS_SQL = with_base(
+    "SELECT (SELECT COUNT(*) FROM conv) AS converted_rows, (SELECT COUNT(*) FROM unconv) AS unconverted_rows, "
+    "(SELECT COUNT(*) FROM cl) AS old_lead_rows"
+)
+LABELED_FEATURES_SQL = with_base("SELECT customer_id, features, label FROM lf")
+TRAIN_TEST_SPLIT_SQL = with_base(
+    "SELECT customer_id, features, label, (CAST('0x' || substr(md5('1:' || COALESCE(customer_id, '')), 1, 8) AS BIGINT)"
+    " % 100 < 80) AS is_train FROM lf"
+)
+SALES_TRAIN_TEST_SPLIT_SQL = with_base("SELECT customer_id, sale_ref, features, is_train FROM sf")

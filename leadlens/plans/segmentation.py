@@ -15,6 +15,7 @@ from leadlens.operators import clustering, labeling, recommend
 from leadlens.functions.hashing import is_train
 from leadlens.operators.features import decode_columns, feature_vector, item
 from leadlens.plans import inputs
+from leadlens.plans.sqlparts import LEAD_FEATURES, decode_sql, distance_sql, with_base
 from leadlens.session import run_folder
 from leadlens.specs import LEADS, SALES
 
@@ -144,3 +145,32 @@ def sales_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     return report.join(per_cluster, "cluster", "left").select(
         "cluster", "center", "size", "cost", F.coalesce("catalog_items", F.lit(0).cast("long")).alias("catalog_items")
     )
+
+
+# Reference SQL (DuckDB) stating what the fixed-centre jobs return.
+CLUSTER_WSSSE_SQL = with_base(
+    "SELECT COALESCE(SUM(d), 0.0) AS cost FROM (SELECT f.sale_ref, "
+    f"MIN({distance_sql('f.features', 'c.center', len(SALES.features))}) AS d "
+    "FROM (SELECT row_number() OVER () AS rid, * FROM sf WHERE is_train) f, sales_centres c GROUP BY f.rid, f.sale_ref)"
+)
+LEAD_CLUSTER_ASSIGN_SQL = with_base(
+    f"SELECT n.customer_id, v.cluster FROM (SELECT customer_id, {LEAD_FEATURES} AS features FROM cn) n "
+    "JOIN lead_vec_cluster v ON n.features = v.features"
+)
+SALES_CLUSTER_ASSIGN_SQL = with_base(
+    "SELECT f.customer_id, f.sale_ref, v.cluster FROM sf f JOIN sales_vec_cluster v ON f.features = v.features"
+)
+CLUSTER_SIZES_SQL = with_base(
+    "SELECT 'lead' AS side, v.cluster, COUNT(*) AS rows FROM cvf f JOIN lead_vec_cluster v ON f.features = v.features "
+    "WHERE f.is_train GROUP BY v.cluster "
+    "UNION ALL SELECT 'sales' AS side, v.cluster, COUNT(*) AS rows FROM sf f "
+    "JOIN sales_vec_cluster v ON f.features = v.features WHERE f.is_train GROUP BY v.cluster"
+)
+HELDOUT_BUYER_CLUSTERS_SQL = with_base(
+    "SELECT f.customer_id, v.cluster, "
+    + ", ".join(
+        decode_sql(f"f.features[{LEADS.feature_index(c) + 1}]", LEADS.decoders[c]) + f" AS {c}"
+        for c in LEADS.categories
+    )
+    + " FROM cvf f JOIN lead_vec_cluster v ON f.features = v.features WHERE NOT f.is_train"
+)
