@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 NA = "NA"
 
 # Leading and trailing characters up to U+0020 (spaces, tabs, other control
-# characters).  Spark's trim() only removes spaces, so a regex is used.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# characters).  Spark's trim() only removes spaces, so btrim is given the
+# whole set.
+_EDGE_CONTROLS = "".join(chr(c) for c in range(0x21))
 
 
 def strip_controls(col: Column) -> Column:
     """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(col, _EDGE_CONTROLS, "")
+    return F.btrim(col, F.lit(_EDGE_CONTROLS))
 
 
 def fill_na(col: Column) -> Column:
@@ -54,11 +55,8 @@ def parse_number(col: Column, column_name: str) -> Column:
     the column and the text, instead of silently becoming 0.
     """
     value = strip_controls(col).try_cast("double")
-    return (
-        F.when(col.isNull(), F.lit(0.0))
-        .when(value.isNull(), F.raise_error(F.concat(F.lit(f"not a number in {column_name}: "), col)).cast("double"))
-        .otherwise(value)
-    )
+    failure = F.raise_error(F.concat(F.lit(f"not a number in {column_name}: "), col)).cast("double")
+    return F.when(col.isNull(), F.lit(0.0)).otherwise(F.coalesce(value, failure))
 
 
 def to_bigint(col: Column) -> Column:

@@ -26,7 +26,20 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     missing = [c for c in spec.columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
-    return df.select(*[F.col(c).cast("string").alias(c) for c in spec.columns])
+    return spread(df.select(*[F.col(c).cast("string").alias(c) for c in spec.columns]))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A single large row group is read by one task, which would then do all
+    the cleaning alone.  Large inputs made of many files already split into
+    many tasks, and are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,7 +59,7 @@ def car_sales(spark: SparkSession, folder: str, spec: TableSpec = SALES) -> Data
 
 
 def csv_drops(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "csv_drops"))
+    return spread(spark.read.parquet(table_path(folder, "csv_drops")))
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
