@@ -14,8 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def squared_distance(features: Column, centre: Sequence[float]) -> Column:
+# Where distances feed an aggregate, Spark fuses them into the aggregation's
+# generated method; above this many unrolled terms (centres x dimensions)
+# that method outgrows the JVM limit, so array functions are used instead.
+UNROLL_LIMIT = 64
+
+
+def squared_distance(features: Column, centre: Sequence[float], unroll: bool = True) -> Column:
     """Sum over i of (features[i] - centre[i])^2, added left to right."""
+    if not unroll:
+        literal = F.array(*[F.lit(float(c)) for c in centre])
+        squares = F.zip_with(features, literal, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x)
     total = None
     for i, c in enumerate(centre):
         diff = F.get(features, i) - F.lit(float(c))
@@ -24,12 +34,16 @@ def squared_distance(features: Column, centre: Sequence[float]) -> Column:
     return total if total is not None else F.lit(0.0)
 
 
-def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """Struct(distance, cluster) of the nearest centre; ties go to the lower cluster."""
+def nearest_centre(features: Column, centres: Sequence[Sequence[float]], compact: bool = False) -> Column:
+    """Struct(distance, cluster) of the nearest centre; ties go to the lower cluster.
+
+    ``compact`` is for distances computed inside an aggregation stage.
+    """
     if not centres:
         raise ValueError("at least one centre is needed")
+    unroll = not compact or len(centres) * len(centres[0]) <= UNROLL_LIMIT
     candidates = [
-        F.struct(squared_distance(features, c).alias("distance"), F.lit(j).alias("cluster"))
+        F.struct(squared_distance(features, c, unroll).alias("distance"), F.lit(j).alias("cluster"))
         for j, c in enumerate(centres)
     ]
     return F.array_min(F.array(*candidates))
