@@ -56,7 +56,7 @@ def sales_validate(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.validate(sources.car_sales(spark, folder), SALES)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# DuckDB SQL stating what each job returns.
 
 _VALIDATE_SPECS = {"old_leads": LEADS, "car_sales": SALES}
 

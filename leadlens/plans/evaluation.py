@@ -100,7 +100,7 @@ def approx_area_under_pr(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_area(_explicit_scored(spark, folder), "pr")
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# DuckDB SQL stating what each job returns.
 
 
 def _metric_sql(select: str, source: str = "scored") -> str:

@@ -32,7 +32,7 @@ def csv_drop_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.quarantine(ingest.line_verdicts(drops, status))
 
 
-# Reference SQL (DuckDB) stating what the delivery jobs return.  Lines are
+# DuckDB SQL stating what the delivery jobs return.  Lines are
 # split at commas that follow an even number of quotes: the text between
 # quotes alternates outside/inside, so commas are marked only in the odd
 # (outside) pieces.

@@ -50,7 +50,7 @@ def sales_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.sales_split(spark, folder)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# DuckDB SQL stating what each job returns.
 LEAD_SALES_JOIN_SQL = with_base(
     "SELECT l.*, s.sale_ref, s.model, s.colour, s.trim_level, s.engine_litres, s.price_band, s.extras_count "
     "FROM cl l JOIN cs s ON l.customer_id = s.customer_id"

@@ -147,7 +147,7 @@ def sales_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the fixed-centre jobs return.
+# DuckDB SQL stating what the fixed-centre jobs return.
 CLUSTER_WSSSE_SQL = with_base(
     "SELECT COALESCE(SUM(d), 0.0) AS cost FROM (SELECT f.sale_ref, "
     f"MIN({distance_sql('f.features', 'c.center', len(SALES.features))}) AS d "

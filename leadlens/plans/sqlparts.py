@@ -1,6 +1,6 @@
 """Fragments of DuckDB SQL that state, independently of Spark, what the jobs compute.
 
-They are assembled into the reference SQL constants of each plan module and
+They are assembled into the SQL constants of each plan module and
 used by the tests to check the Spark results.  Tables are read as views named
 ``old_leads``, ``new_leads``, ``car_sales`` and ``csv_drops``.  DuckDB lists are
 1-based, so feature ``i`` is ``features[i + 1]``.
