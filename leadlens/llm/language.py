@@ -132,24 +132,33 @@ def fit_filters(examples: DataFrame, sample: int = SAMPLE_TEXTS, keep: int = LAN
     return LanguageFilters.build(grams, usual)
 
 
+def _guess(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], list[float]]:
+    """Language and score of each text of a column."""
+    names, scores = [], []
+    for _, part in slices(texts):
+        shares = filters.shares(*byte_grams(part))
+        for text, share in zip(part.to_pylist(), shares, strict=True):
+            if not len(share) or not text or not any(map(str.isalpha, text)):
+                names.append(UNKNOWN)
+                scores.append(0.0)
+            else:
+                best = int(share.argmax()) if share.max() > 0 else filters.usual
+                names.append(filters.languages[best])
+                scores.append(float(share[best]))
+    return names, scores
+
+
 def _predict(batches: Iterator[pa.RecordBatch], filters: LanguageFilters) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, scores = [], []
-        for _, part in slices(batch["text"]):
-            shares = filters.shares(*byte_grams(part))
-            for text, share in zip(part.to_pylist(), shares, strict=True):
-                if not len(share) or not text or not any(map(str.isalpha, text)):
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                else:
-                    best = int(share.argmax()) if share.max() > 0 else filters.usual
-                    names.append(filters.languages[best])
-                    scores.append(float(share[best]))
-        rest = [batch[c] for c in batch.schema.names if c != "text"]
-        yield pa.RecordBatch.from_arrays(
-            [*rest, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-            [*(c for c in batch.schema.names if c != "text"), "lang_pred", "score"],
-        )
+        names, scores = _guess(batch["text"], filters)
+        columns = [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+
+
+def _recognised(batches: Iterator[pa.RecordBatch], filters: LanguageFilters, least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names, scores = _guess(batch["text"], filters)
+        yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, scores, strict=True)], pa.bool_()))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -158,11 +167,17 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     ``und`` with score 0 stands for a null text, one without letters, or filters
     that learned no language.  Repeated ids stay repeated.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_predict, filters=filters), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
+        partial(_predict, filters=filters), f"doc_id {kind}, lang_pred string, score double"
     )
 
 
+def in_known_language(docs: DataFrame, filters: LanguageFilters, least: float = 0.1) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in a known language with a score of at least ``least``."""
+    return docs.mapInArrow(partial(_recognised, filters=filters, least=least), docs.schema)
+
+
 def held_out(fold: int, folds: int) -> F.Column:
     """Whether a document is kept from learning, by the CRC of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

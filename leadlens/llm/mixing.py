@@ -115,7 +115,7 @@ def mix_sources(
     pieces = placed.where("size > 0").select(
         "k", "start", "size", "block",
         F.explode(F.expr("sequence(start div block, (start + size - 1) div block)")).alias("at"),
-    )
+    )
     part = F.least(F.col("start") + F.col("size"), (F.col("at") + 1) * F.col("block")) - F.greatest("start", F.col("at") * F.col("block"))
     taken = pieces.join(times, ["k", "at"]).groupBy("k", "start").agg(F.sum(part * F.col("times")).alias("taken"))
     return placed.join(taken, ["k", "start"], "left").select(

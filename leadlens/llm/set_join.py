@@ -238,10 +238,10 @@ def similar_groups(
     Words are runs of anything but ASCII white space, with A-Z lower-cased.  A
     text with fewer than ``k`` words is one n-gram; a null or blank text has
     none and links with nothing.  ``component_id`` is the smallest id reachable
-    over links.  Ids are whole numbers, unique and not null; other columns of
-    ``docs`` are ignored.  An empty table gives an empty result.
+    over links.  Ids are whole numbers and unique; rows without one are left out.
+    Other columns of ``docs`` are ignored.  An empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     sizes = saved(docs.mapInArrow(partial(_set_sizes, k=k), "id long, n long, one long, two long"), "set-sizes")
     copies = sizes.where("n > 0").groupBy("one", "two", "n").agg(F.min("id").alias("kept"))
     copies = saved(sizes.where("n > 0").join(copies, ["one", "two", "n"]).select("id", "n", "kept"), "set-copies")

@@ -38,11 +38,11 @@ INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "pathet
 SECOND_PERSON = (
     "you", "your", "yours", "yourself", "u", "ur", "du", "dich", "dir", "dein", "deine",
     "tu", "te", "toi", "ton", "ta", "tes", "vous", "votre", "usted", "ustedes", "ti", "tus",
-)
+)
 FEATURES = (
     "log_words", "term_rate", "terms", "distinct_terms", "near_second_person", "second_person_rate",
     "capital_rate", "punctuation_rate", "exclamation_rate", "disguised_rate",
-)
+)
 
 
 def term_codes(words: tuple[str, ...] | list[str]) -> np.ndarray:
@@ -125,7 +125,7 @@ def text_features(part: pa.Array, terms: np.ndarray, reach: int = 5) -> np.ndarr
         np.log1p(words), terms_in / many, terms_in, per_text(new, bounds), per_text(hit & close, bounds),
         per_text(person, bounds) / many, per_text((raw >= 65) & (raw <= 90), cuts) / length, per_text(mark, cuts) / length,
         per_text(raw == 33, cuts) / length, per_text(disguised, cuts) / many,
-    ]).astype(float)
+    ]).astype(float)
 
 
 def _features(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
