@@ -262,7 +262,8 @@ def similar_groups(
     tasks = tasks.select(
         "id", F.col("component").alias("group"), F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side"
     )
-    rows = tasks.join(docs, "id").repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id")
+    # merged at every size: the tasks grow with the documents, so a broadcast would not last
+    rows = tasks.join(docs.hint("merge"), "id").repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id")
     links = rows.select("group", "low", "high", "id", "side", "text").mapInArrow(
         partial(_group_links, k=k, percent=percent), "a long, b long"
     )
