@@ -43,9 +43,13 @@ def decode_value(value: Column, decoder: Mapping[float, str]) -> Column:
     return F.try_element_at(_literal_map(decoder), value)
 
 
+# Java's number parser also takes "NaN", "Infinity", "5d" and hexadecimal text; cells must be decimal.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def is_decimal(col: Column) -> Column:
-    """True when the trimmed cell reads as a number."""
-    return strip_controls(col).try_cast("double").isNotNull()
+    """True when the trimmed cell is a decimal number; null for null."""
+    return strip_controls(col).rlike(_DECIMAL)
 
 
 def parse_number(col: Column, column_name: str) -> Column:
@@ -54,7 +58,7 @@ def parse_number(col: Column, column_name: str) -> Column:
     A non-null cell that is not a number stops the job with an error naming
     the column and the text, instead of silently becoming 0.
     """
-    value = strip_controls(col).try_cast("double")
+    value = F.when(is_decimal(col), strip_controls(col).try_cast("double"))
     failure = F.raise_error(F.concat(F.lit(f"not a number in {column_name}: "), col)).cast("double")
     return F.when(col.isNull(), F.lit(0.0)).otherwise(F.coalesce(value, failure))
 

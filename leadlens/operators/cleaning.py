@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.cells import NA, category_code, fill_na, strip_controls
+from leadlens.functions.cells import is_decimal, NA, category_code, fill_na, strip_controls
 from leadlens.specs import TableSpec
 
 
@@ -67,7 +67,7 @@ def validate(df: DataFrame, spec: TableSpec) -> DataFrame:
             checks["padded"] = usable & (trimmed != col) & known
             checks["unknown"] = usable & ~known
         elif c in spec.numeric:
-            checks["not_number"] = usable & trimmed.try_cast("double").isNull()
+            checks["not_number"] = usable & ~is_decimal(col)
         for kind, cond in checks.items():
             exprs.append(F.count_if(cond).alias(f"{c}\u0001{kind}"))
     counts = df.agg(*exprs)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators.cleaning import encode
 from leadlens.operators.features import feature_vector
-from leadlens.operators.skew import HOT_KEY_ROWS, ROWS_PER_SALT, salted_join
+from leadlens.operators.skew import salted_join
 from leadlens.specs import LEADS, SALES, TableSpec
 
 SALE_COLUMNS = SALES.columns[1:]
@@ -33,8 +33,7 @@ def clean_sales(sales: DataFrame, spec: TableSpec = SALES) -> DataFrame:
     return encode(sales, spec)
 
 
-def lead_sales_join(leads: DataFrame, sales: DataFrame, min_rows: int = HOT_KEY_ROWS,
-                    rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def lead_sales_join(leads: DataFrame, sales: DataFrame, min_rows: int | None = None, rows_per_salt: int | None = None) -> DataFrame:
     """Cleaned lead columns then sale columns, one row per (lead row, sale row) with equal ids.
 
     Inputs are cleaned tables.  Ids compare as exact strings; null never
@@ -69,7 +68,9 @@ def unconverted(leads: DataFrame, sales: DataFrame) -> DataFrame:
     This equals "leads minus converted leads" as sets, because conversion
     depends only on the id.
     """
-    return leads.join(sales_per_customer(sales), "customer_id", "left_anti").select(*LEADS.columns).distinct()
+    known = leads.where("customer_id is not null").join(sales_per_customer(sales), "customer_id", "left_anti")
+    # null ids never match; joined, they would all go to one task
+    return known.select(*LEADS.columns).union(leads.where("customer_id is null").select(*LEADS.columns)).distinct()
 
 
 def converted_weighted(leads: DataFrame, sales: DataFrame) -> DataFrame:

@@ -27,8 +27,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label",
                  weight: str | None = None) -> DataFrame:
@@ -54,13 +52,16 @@ def _bucketize(counts: DataFrame, buckets: int) -> DataFrame:
     return bucketizer.transform(counts)
 
 
-def confusion_from_counts(counts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def confusion_from_counts(counts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Cumulative counts per threshold from ``(threshold, pos, neg)``.
 
     Columns: threshold, pos, neg, tp, fp, P, N, point (1 for the highest
     threshold).  ``buckets`` = 1 runs one window over all rows, which is right
-    only for a table known to be small.
+    only for a table known to be small; by default there are as many buckets as
+    the session has shuffle partitions.
     """
+    if buckets is None:
+        buckets = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucketed = _bucketize(counts, buckets)
     per_bucket = bucketed.groupBy("bucket").agg(
         F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.count(F.lit(1)).alias("b_n")
@@ -91,7 +92,7 @@ def confusion_from_counts(counts: DataFrame, buckets: int = DEFAULT_BUCKETS) ->
 
 
 def confusion(scored: DataFrame, score: str = "score", label: str = "label", weight: str | None = None,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Cumulative confusion counts at every distinct score threshold."""
     return confusion_from_counts(score_counts(scored, score, label, weight), buckets)
 

@@ -4,11 +4,8 @@ Sales are skewed: one fleet account can hold a large share of all rows.  A
 plain shuffle join sends every row of a key to one task, so that task would
 hold the whole hot key.  :func:`salted_join` splits each hot key of the many
 side into several salts and copies the few matching rows of the other side
-once per salt.  Only keys above a row threshold are salted, so the copies stay
-few.
-
-:func:`join_dimension` joins to a small derived table by broadcasting it when
-a counted size allows and falls back to a salted shuffle join otherwise.
+once per salt.  Only keys above a share of all rows are salted, so there are
+few of them at any size of the data.
 """
 
 from __future__ import annotations
@@ -16,18 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys with more rows than this on the many side are split.  The hot-key
-# table therefore has at most rows / HOT_KEY_ROWS entries, which bounds the
-# size of its broadcast.
-HOT_KEY_ROWS = 200_000
-# Rows of a hot key handled by one salt, so one task's share of a key.
-ROWS_PER_SALT = 100_000
-# Largest derived table that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# A key with more than this share of the many side's rows is split into parts
+# of that share, so at most 1 / HOT_SHARE keys are hot.
+HOT_SHARE = 0.001
 
 
-def hot_keys(many: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-             rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def hot_keys(many: DataFrame, key: str, min_rows: int, rows_per_salt: int) -> DataFrame:
     """``(key, _salts)`` for each non-null key with more than ``min_rows`` rows.
 
     Counting is pre-aggregated in every task, so the shuffle carries one row
@@ -40,7 +31,7 @@ def hot_keys(many: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
 
 
 def salted_join(few: DataFrame, many: DataFrame, key: str,
-                min_rows: int = HOT_KEY_ROWS, rows_per_salt: int = ROWS_PER_SALT,
+                min_rows: int | None = None, rows_per_salt: int | None = None,
                 salt_by: list[Column] | None = None) -> DataFrame:
     """Equi-join ``few`` and ``many`` on ``key`` without a hot-key task.
 
@@ -49,6 +40,9 @@ def salted_join(few: DataFrame, many: DataFrame, key: str,
     few side's rows of that key are copied once per salt.  Results equal a
     plain inner join on ``key``; null keys never match.
     """
+    if min_rows is None:
+        min_rows = max(1, int(many.select(key).count() * HOT_SHARE))
+    rows_per_salt = rows_per_salt or min_rows
     hot = F.broadcast(hot_keys(many, key, min_rows, rows_per_salt))
     salt_cols = salt_by if salt_by is not None else [F.col(c) for c in many.columns]
     many_salted = many.join(hot, key, "left").withColumn(
@@ -66,20 +60,3 @@ def salted_join(few: DataFrame, many: DataFrame, key: str,
         ),
     ).drop("_salts")
     return few_salted.join(many_salted, [key, "_salt"], "inner").drop("_salt")
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   max_broadcast_rows: int = BROADCAST_ROWS, salts: int = 64) -> DataFrame:
-    """Join a fact table to a derived table keyed by a low-cardinality key.
-
-    The derived table is counted first.  Below ``max_broadcast_rows`` it is
-    broadcast, so the fact table is not shuffled at all.  Above it, the fact
-    side is spread over ``salts`` salts per key and the derived table copied
-    per salt, because a key with few values would otherwise put all fact rows
-    of a key into one task.
-    """
-    if dim.count() <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), key, how)
-    fact_salted = fact.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)))
-    dim_salted = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return fact_salted.join(dim_salted, [key, "_salt"], how).drop("_salt")

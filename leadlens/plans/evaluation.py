@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from leadlens.operators import metrics
 from leadlens.plans import inputs
 from leadlens.plans.sqlparts import BASE_CTES, PR_AREA, ROC_AREA, confusion_sql
+from leadlens.session import saved
 
 
 def baseline_scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,8 +23,14 @@ def baseline_scored(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("customer_id", inputs.baseline_score().alias("score"), "label", "weight", "is_train")
 
 
+def confusion(scored: DataFrame, weight: str | None = "weight") -> DataFrame:
+    """Cumulative counts per score; the counts of each score are computed once and saved."""
+    counts = saved(metrics.score_counts(scored, weight=weight), "score-counts")
+    return metrics.confusion_from_counts(counts)
+
+
 def _confusion(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.confusion(baseline_scored(spark, folder), weight="weight")
+    return confusion(baseline_scored(spark, folder))
 
 
 def threshold_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +83,7 @@ def area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate(scored: DataFrame, weight: str | None = "weight") -> DataFrame:
     """One row: test_rows, positives, negatives and both areas of a scored set."""
-    return metrics.summary(metrics.confusion(scored, weight=weight))
+    return metrics.summary(confusion(scored, weight))
 
 
 def holdout_evaluation_fixed(spark: SparkSession, folder: str) -> DataFrame:

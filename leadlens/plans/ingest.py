@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens import sources
 from leadlens.operators import ingest
@@ -10,19 +11,38 @@ from leadlens.session import run_folder
 from leadlens.specs import LEADS, SALES
 
 
-def leads_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of every lead file with the exact lead header, one per non-empty data line."""
-    return ingest.csv_scan(sources.csv_drops(spark, folder), "new_leads")
+def _scan(spark: SparkSession, folder: str, feed: str, output: str | None) -> DataFrame:
+    drops = sources.csv_drops(spark, folder)
+    output = output or run_folder(spark, f"{feed}-scan")
+    ingest.rejected_files(drops.filter(F.col("feed") == feed)).write.parquet(f"{output}/rejected_files")
+    return ingest.csv_scan(drops, feed)
+
+
+def leads_csv_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rows of every lead file with the exact lead header, one per non-empty data line.
+
+    Lists the other files in ``rejected_files`` under ``output``, by default a new run folder.
+    """
+    return _scan(spark, folder, "new_leads", output)
+
+
+def sales_csv_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rows of every sales file with the exact sales header; lists the others as :func:`leads_csv_scan` does."""
+    return _scan(spark, folder, "sales", output)
+
 
+def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered file whose header is wrong, with the first header cell that differs."""
+    return ingest.rejected_files(sources.csv_drops(spark, folder))
 
-def sales_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of every sales file with the exact sales header, one per non-empty data line."""
-    return ingest.csv_scan(sources.csv_drops(spark, folder), "sales")
 
+def csv_drop_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Ingest every delivery into ``output`` and return the per-delivery ledger.
 
-def csv_drop_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest every delivery into a new run folder and return the per-delivery ledger."""
-    return ingest.ingest(sources.csv_drops(spark, folder), run_folder(spark, "ingest"))
+    Give the same ``output`` each time, so that files delivered again later are
+    recognised; without one, a new run folder is used.
+    """
+    return ingest.ingest(sources.csv_drops(spark, folder), output or run_folder(spark, "ingest"))
 
 
 def csv_drop_quarantine(spark: SparkSession, folder: str) -> DataFrame:

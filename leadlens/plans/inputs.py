@@ -2,7 +2,7 @@
 
 Each function takes the folder holding the tables.  Small results that need
 a Spark job to compute (the k seed centres, fitted models) are kept per
-session and folder, so several reports over the same tables compute them
+session and state of the folder, so several reports over the same tables compute them
 once.
 """
 
@@ -24,7 +24,12 @@ _memo: dict[tuple, object] = {}
 
 
 def memo(spark: SparkSession, folder: str, name: str, build):
-    key = (spark.sparkContext.applicationId, folder, name)
+    """The result of ``build``, kept for as long as no lead or sales file of the folder changes."""
+    paths = [sources.table_path(folder, table) for table in ("old_leads", "car_sales")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.select("path", "length", F.col("modificationTime").cast("string")).groupBy().agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    key = (spark.sparkContext.applicationId, folder, name, tuple(state.first()))
     if key not in _memo:
         _memo[key] = build()
     return _memo[key]

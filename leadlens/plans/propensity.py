@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.hashing import is_train
 from leadlens.operators import metrics, propensity
-from leadlens.plans import inputs
+from leadlens.plans import evaluation, inputs
 from leadlens.session import run_folder
 
 
@@ -58,9 +58,16 @@ def propensity_job(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_model(spark, folder)
     test = inputs.labeled_weighted_features(spark, folder).filter(~F.col("is_train"))
     scored = propensity.score(model, test).select(F.col("prediction").alias("score"), "label", "weight")
-    conf = metrics.confusion(scored, weight="weight")
+    conf = evaluation.confusion(scored)
     out = run_folder(spark, "propensity-report")
     metrics.threshold_metrics(conf).write.mode("overwrite").parquet(f"{out}/threshold_metrics")
     metrics.pr_curve(conf).write.mode("overwrite").parquet(f"{out}/pr_curve")
     metrics.roc_curve(conf).write.mode("overwrite").parquet(f"{out}/roc_curve")
     return metrics.summary(conf)
+
+
+def propensity_model_scores_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Threshold metrics of the model's probability on hold-out customers, at every distinct score."""
+    test = inputs.labeled_weighted_features(spark, folder).filter(~F.col("is_train"))
+    scored = propensity.score(fit_model(spark, folder), test)
+    return metrics.threshold_metrics(evaluation.confusion(scored.select(F.col("probability").alias("score"), "label", "weight")))

@@ -15,15 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that matter for these jobs at scale.  AQE re-plans joins and
-# shuffle sizes at run time and splits skewed join partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
@@ -56,11 +47,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def reliable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new run folder and read it back.
 
-    Used for inputs that an iterative fit reads many times: a lost executor
-    then costs a re-read of the checkpoint, not a re-run of the whole plan.
+    Used for results that several reports start from: they then read the files
+    instead of computing the inputs again, and a lost executor costs no re-run.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{run_folder(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -108,3 +108,15 @@ def test_sales_encode_any_column_hits_any_entry(spark):
                                ", ".join(f"{c} string" for c in SALES.columns))
     r = encode(df, SALES).first()
     assert r["model"] == "001000" and r["colour"] == "001" and r["extras_count"] == "0"
+
+
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "5d", "0x1p3", "1 2", ""])
+def test_only_decimal_numbers_are_numbers(spark, text):
+    from leadlens.functions.cells import is_decimal, parse_number
+
+    df = spark.createDataFrame([(text,)], "age string")
+    assert df.select(is_decimal(F.col("age"))).first()[0] is False
+    with pytest.raises(Exception, match="not a number in age"):
+        df.select(parse_number(F.col("age"), "age")).collect()
+    good = spark.createDataFrame([(" 010",), ("-2.5",), (".5",), ("3.",)], "age string")
+    assert [r[0] for r in good.select(parse_number(F.col("age"), "age")).collect()] == [10.0, -2.5, 0.5, 3.0]

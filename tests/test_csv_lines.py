@@ -62,8 +62,23 @@ def test_ingest_statuses(spark, tmp_path):
     first = ingest.ingest(df, out).collect()
     again = ingest.ingest(df, out).collect()
     assert len(first) == 3 and len(again) == 3
-    spark_rows = spark.read.parquet(f"{out}/car_sales").count()
-    assert spark_rows == 1
+    assert ingest.ingested(spark, out, "car_sales").count() == 1
+    # a file delivered again in a later run adds nothing, nor does a run that stopped before its ledger
+    later = drops(spark, [(9, "s1.csv", 9, [SALES_HEADER, good])])
+    assert [r["status"] for r in ingest.ingest(later, out).collect()] == ["duplicate"]
+    ingest.ingested(spark, out, "car_sales").write.parquet(f"{out}/car_sales/run=stopped")
+    assert ingest.ingested(spark, out, "car_sales").count() == 1
+
+
+def test_rejected_files_name_the_first_wrong_cell(spark):
+    df = drops(spark, [
+        (1, "a.csv", 0, [SALES_HEADER, "x"]),
+        (2, "b.csv", 0, [SALES_HEADER.replace("Model", "model"), "x", ""]),
+        (3, "c.csv", 0, [SALES_HEADER + ",More"]),
+        (4, "d.csv", 0, [SALES_HEADER.rsplit(",", 1)[0]]),
+    ])
+    found = {r["delivery_id"]: (r["position"], r["expected"], r["found"], r["data_lines"]) for r in ingest.rejected_files(df).collect()}
+    assert found == {2: (3, "Model", "model", 1), 3: (9, None, "More", 0), 4: (8, "Extras Count", None, 0)}
 
 
 def test_read_csv_checks_header(spark, tmp_path):
