@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import components
-from leadlens.llm.tables import saved, table
+from leadlens.llm.tables import saved, small_batches, table
 from leadlens.llm.words import gram_codes, mix, slices, word_codes
 
 BLOCK = 1 << 19
@@ -109,7 +109,7 @@ def _part_rows(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Itera
                 keys.append(key)
                 nodes.append(2 * i + up)
                 held += len(key)
-            if held > 1 << 19:
+            if held > 1 << 17:
                 yield _key_batch(keys, nodes)
                 keys, nodes, held = [], [], 0
         if held:
@@ -242,6 +242,21 @@ def similar_groups(
     Other columns of ``docs`` are ignored.  An empty table gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    with small_batches(docs.sparkSession):
+        sizes, found = _groups(docs, k, percent, block)
+    return (
+        sizes.select("id", "n")
+        .join(found, "id", "left")
+        .select(
+            F.col("id").alias(id_column),
+            F.col("n").alias("n_shingles"),
+            F.coalesce("component", "id").alias("component_id"),
+        )
+    )
+
+
+def _groups(docs: DataFrame, k: int, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
+    """Set sizes of all documents, and ``id``, ``component`` of the linked ones; both computed and saved."""
     sizes = saved(docs.mapInArrow(partial(_set_sizes, k=k), "id long, n long, one long, two long"), "set-sizes")
     copies = sizes.where("n > 0").groupBy("one", "two", "n").agg(F.min("id").alias("kept"))
     copies = saved(sizes.where("n > 0").join(copies, ["one", "two", "n"]).select("id", "n", "kept"), "set-copies")
@@ -268,16 +283,7 @@ def similar_groups(
         partial(_group_links, k=k, percent=percent), "a long, b long"
     )
     links = links.union(copies.where("id <> kept").select("id", "kept"))
-    found = components(links).withColumnRenamed("node", "id")
-    return (
-        sizes.select("id", "n")
-        .join(found, "id", "left")
-        .select(
-            F.col("id").alias(id_column),
-            F.col("n").alias("n_shingles"),
-            F.coalesce("component", "id").alias("component_id"),
-        )
-    )
+    return sizes, components(links).withColumnRenamed("node", "id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
