@@ -61,7 +61,7 @@ def part_keys(found: np.ndarray, percent: int, classes: np.ndarray) -> tuple[np.
     are equal.  Parts with under two elements say little.  A set with at most
     ``spare`` of those leaves them out, as an equal fuller part remains; other
     sets keep their single elements, and if even empty parts are too many,
-    add each choice of ``1 + spare`` empty places.
+    add triples of the first empty places.
     """
     own = int(np.searchsorted(classes, len(found), side="right")) - 1
     sums = np.r_[np.uint64(0), np.cumsum(mix(found + np.uint64(1)))]
@@ -80,7 +80,9 @@ def part_keys(found: np.ndarray, percent: int, classes: np.ndarray) -> tuple[np.
         key = key[keep]
         if (count == 0).sum() > spare:
             empty = np.flatnonzero(count == 0)
-            more = [hash((own + up, *map(int, c))) & (2**64 - 1) for c in itertools.combinations(empty, 1 + spare)]
+            # of two sets that share 1 + spare empty places, the first ones up to here share three
+            empty = empty[: len(empty) - spare + 2].tolist()
+            more = [hash((own + up, *c)) & (2**64 - 1) for c in itertools.combinations(empty, 3)]
             key = np.r_[key, np.array(more, np.uint64)]
         keys.append(key)
         upper.append(np.full(len(key), up, np.int64))

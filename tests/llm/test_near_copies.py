@@ -42,18 +42,23 @@ def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_linked_sets_share_a_key():
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_linked_sets_share_a_key(percent):
     rng = np.random.default_rng(5)
-    classes = size_classes(85, 1 << 20)
+    classes = size_classes(percent, 1 << 20)
     for size in (1, 2, 3, 7, 20, 150, 900):
-        for _ in range(30):
-            a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
-            lost = rng.integers(0, size * 15 // 100 + 1)
-            more = rng.integers(0, 1 << 63, max(0, size * 15 // 85 - int(lost) * 2)).astype(np.uint64)
-            b = np.unique(np.r_[rng.permutation(a)[lost:], more])
-            shared = len(np.intersect1d(a, b))
-            if 100 * shared >= 85 * (len(a) + len(b) - shared):
-                assert set(part_keys(a, 85, classes)[0]) & set(part_keys(b, 85, classes)[0])
+        for spread in (1, 1, 1, 4) if size < 50 else (1, 1, 1):  # crowded hashes leave many parts empty
+            low = rng.integers(0, (1 << 63) // spread, size).astype(np.uint64)
+            a = np.unique(low * np.uint64(2))
+            for lost in range(0, size * (100 - percent) // 100 + 1, 1 + size // 50):
+                more = rng.integers(0, 1 << 63, max(0, size * (100 - percent) // percent - 2 * lost)).astype(np.uint64)
+                b = np.unique(np.r_[rng.permutation(a)[lost:], more])
+                shared = len(np.intersect1d(a, b))
+                if 100 * shared >= percent * (len(a) + len(b) - shared):
+                    keys = [part_keys(x, percent, classes)[0] for x in (a, b)]
+                    assert set(keys[0]) & set(keys[1])
+                    if spread == 1:
+                        assert len(keys[0]) < 20 * size + 300
 
 
 def test_links_connect_what_is_similar():
