@@ -242,7 +242,10 @@ def similar_groups(
     none and links with nothing.  ``component_id`` is the smallest id reachable
     over links.  Ids are whole numbers and unique; rows without one are left out.
     Other columns of ``docs`` are ignored.  An empty table gives an empty result.
+    ``percent`` is 80 or more: less alike sets would leave most parts empty.
     """
+    if percent < 80:
+        raise ValueError("percent must be at least 80")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     with small_batches(docs.sparkSession):
         sizes, found = _groups(docs, k, percent, block)

@@ -38,11 +38,16 @@ def test_groups_equal_brute_force(spark, prose, block):
         assert found == expected(rows, k, percent)
 
 
+def test_low_similarities_are_refused(spark):
+    with pytest.raises(ValueError, match="at least 80"):
+        similar_groups(spark.createDataFrame([], "doc_id long, text string"), percent=60)
+
+
 def test_no_documents(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-@pytest.mark.parametrize("percent", [60, 80, 85])
+@pytest.mark.parametrize("percent", [80, 85, 95])
 def test_linked_sets_share_a_key(percent):
     rng = np.random.default_rng(5)
     classes = size_classes(percent, 1 << 20)
