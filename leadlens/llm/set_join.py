@@ -58,26 +58,24 @@ def part_keys(found: np.ndarray, percent: int, classes: np.ndarray) -> tuple[np.
 
     Under the larger of two linked sets' classes, they differ in at most
     ``apart`` elements, so of ``apart + 1 + spare`` parts at least ``1 + spare``
-    are equal.  Parts with under two elements say little.  A set with at most
-    ``spare`` of those leaves them out, as an equal fuller part remains; other
-    sets keep their single elements, and if even empty parts are too many,
-    add triples of the first empty places.
+    are equal.  Parts with few elements say little, so a set leaves out the
+    ``spare`` lowest of its parts, ordered by their number of elements and then
+    by their key.  The highest of the equal parts is never among those.  If even
+    empty parts are too many, triples of the first empty places are added.
     """
     own = int(np.searchsorted(classes, len(found), side="right")) - 1
     sums = np.r_[np.uint64(0), np.cumsum(mix(found + np.uint64(1)))]
     keys, upper = [], []
     for up in (0, 1):
-        apart = (100 - percent) * int(classes[own + up + 1] - 1) // percent
+        apart = 2 * (100 - percent) * int(classes[own + up + 1] - 1) // (100 + percent)
         spare = apart // 5 + 2
         parts = apart + 1 + spare
         place = np.arange(parts, dtype=np.uint64)
         cuts = np.r_[0, np.searchsorted(found, place[1:] * np.uint64((1 << 64) // parts)), len(found)]
         count = np.diff(cuts)
         key = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place + np.uint64((own + up) << 32)))
-        keep = count > 1
-        if parts - keep.sum() > spare:
-            keep = count > 0
-        key = key[keep]
+        height = np.minimum(count, 255).astype(np.uint64) << np.uint64(56) | key >> np.uint64(8)
+        key = key[(height >= np.partition(height, spare)[spare]) & (count > 0)]
         if (count == 0).sum() > spare:
             empty = np.flatnonzero(count == 0)
             # of two sets that share 1 + spare empty places, the first ones up to here share three
@@ -242,10 +240,10 @@ def similar_groups(
     none and links with nothing.  ``component_id`` is the smallest id reachable
     over links.  Ids are whole numbers and unique; rows without one are left out.
     Other columns of ``docs`` are ignored.  An empty table gives an empty result.
-    ``percent`` is 80 or more: less alike sets would leave most parts empty.
+    ``percent`` is 80 to 99: less alike sets would leave most parts empty.
     """
-    if percent < 80:
-        raise ValueError("percent must be at least 80")
+    if not 80 <= percent < 100:
+        raise ValueError("percent must be at least 80 and below 100")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     with small_batches(docs.sparkSession):
         sizes, found = _groups(docs, k, percent, block)
