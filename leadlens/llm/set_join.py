@@ -34,7 +34,7 @@ from leadlens.llm.components import components
 from leadlens.llm.tables import saved, small_batches, table
 from leadlens.llm.words import gram_codes, mix, slices, word_codes
 
-BLOCK = 1 << 19
+BLOCK = 1 << 20
 
 
 def text_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
