@@ -42,7 +42,10 @@ def text_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
     for _, part in slices(texts):
         grams, first = gram_codes(*word_codes(part), k)
         for a, b in itertools.pairwise(first):
-            yield np.unique(grams[a:b])
+            found = np.sort(grams[a:b])
+            new = np.ones(len(found), np.bool_)
+            np.not_equal(found[1:], found[:-1], out=new[1:])
+            yield found[new]
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -64,19 +67,22 @@ def part_keys(found: np.ndarray, percent: int, classes: np.ndarray) -> tuple[np.
     empty parts are too many, triples of the first empty places are added.
     """
     own = int(np.searchsorted(classes, len(found), side="right")) - 1
-    sums = np.r_[np.uint64(0), np.cumsum(mix(found + np.uint64(1)))]
+    sums = np.zeros(len(found) + 1, np.uint64)
+    np.cumsum(mix(found + np.uint64(1)), out=sums[1:])
     keys, upper = [], []
     for up in (0, 1):
         apart = 2 * (100 - percent) * int(classes[own + up + 1] - 1) // (100 + percent)
         spare = apart // 5 + 2
         parts = apart + 1 + spare
         place = np.arange(parts, dtype=np.uint64)
-        cuts = np.r_[0, np.searchsorted(found, place[1:] * np.uint64((1 << 64) // parts)), len(found)]
-        count = np.diff(cuts)
-        key = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place + np.uint64((own + up) << 32)))
+        cuts = np.full(parts + 1, len(found))
+        cuts[:-1] = np.searchsorted(found, place * np.uint64((1 << 64) // parts))
+        count = cuts[1:] - cuts[:-1]
+        total = sums[cuts]
+        key = mix(total[1:] - total[:-1] + mix(place + np.uint64((own + up) << 32)))
         height = np.minimum(count, 255).astype(np.uint64) << np.uint64(56) | key >> np.uint64(8)
         key = key[(height >= np.partition(height, spare)[spare]) & (count > 0)]
-        if (count == 0).sum() > spare:
+        if parts - np.count_nonzero(count) > spare:
             empty = np.flatnonzero(count == 0)
             # of two sets that share 1 + spare empty places, the first ones up to here share three
             empty = empty[: len(empty) - spare + 2].tolist()

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Texts hashed at a time: few enough that the arrays of a slice stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 
 _ASCII_SPACE = b" \t\n\v\f\r"
 
