@@ -78,62 +78,71 @@ def sales_kmeans_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     return _fixed_start(train, inputs.sales_centres(spark, folder), None, spark)
 
 
+def _folded(spark: SparkSession, train: DataFrame, weight: str | None, name: str) -> DataFrame:
+    """Distinct training vectors and how many rows each stands for, saved so that fit and report share them."""
+    out = f"{run_folder(spark, name)}/vectors"
+    clustering.fold_vectors(train, weight=weight).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def _fit(spark: SparkSession, vectors: DataFrame, name: str):
+    """The fitted model, saved under a new run folder, and the vectors that it was fitted on."""
+    model = clustering.fit_kmeans(vectors, k=inputs.K, seed=inputs.SEED, weight="weight")
+    model.write().overwrite().save(f"{run_folder(spark, name)}/model")
+    return model, vectors
+
+
 def fit_lead_model(spark: SparkSession, folder: str):
-    """MLlib k-means of training converted leads, saved under the run folder."""
+    """MLlib k-means of training converted leads, and their distinct vectors."""
     def build():
         train = inputs.converted_features(spark, folder).filter("is_train")
-        model = clustering.fit_kmeans(train, k=inputs.K, seed=inputs.SEED, weight="weight")
-        model.write().overwrite().save(f"{run_folder(spark, 'lead-kmeans')}/model")
-        return model
+        return _fit(spark, _folded(spark, train, "weight", "lead-vectors"), "lead-kmeans")
     return inputs.memo(spark, folder, "lead_kmeans", build)
 
 
 def fit_sales_model(spark: SparkSession, folder: str):
-    """MLlib k-means of training sales, saved under the run folder."""
+    """MLlib k-means of training sales, and their distinct vectors."""
     def build():
         train = inputs.sales_split(spark, folder).filter("is_train")
-        model = clustering.fit_kmeans(train, k=inputs.K, seed=inputs.SEED)
-        model.write().overwrite().save(f"{run_folder(spark, 'sales-kmeans')}/model")
-        return model
+        return _fit(spark, _folded(spark, train, None, "sales-vectors"), "sales-kmeans")
     return inputs.memo(spark, folder, "sales_kmeans", build)
 
 
 def lead_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Centres of the fitted buyer k-means."""
-    return clustering.centres_table(spark, clustering.model_centres(fit_lead_model(spark, folder)))
+    return clustering.centres_table(spark, clustering.model_centres(fit_lead_model(spark, folder)[0]))
 
 
 def sales_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Centres of the fitted sales k-means."""
-    return clustering.centres_table(spark, clustering.model_centres(fit_sales_model(spark, folder)))
-
-
-def _segment_report(train: DataFrame, centres, weight: str | None, spark: SparkSession) -> DataFrame:
-    """cluster, center, size, cost for the given centres over the training rows."""
-    table = clustering.centres_table(spark, centres)
-    sizes = clustering.sizes(train, centres, weight=weight)
-    total = clustering.cost(train, centres, weight=weight).collect()[0]["cost"]
-    return (
-        table.join(sizes, "cluster", "left")
-        .select("cluster", "center", F.coalesce("rows", F.lit(0).cast("long")).alias("size"),
-                F.lit(float(total)).alias("cost"))
-    )
+    return clustering.centres_table(spark, clustering.model_centres(fit_sales_model(spark, folder)[0]))
+
+
+def _segment_report(vectors: DataFrame, centres, spark: SparkSession) -> DataFrame:
+    """cluster, center, size, cost for the given centres, from one pass over the training vectors."""
+    assigned = clustering.assign(vectors, centres, with_distance=True, compact=True)
+    found = assigned.groupBy("cluster").agg(
+        F.sum("weight").alias("size"), F.sum(F.col("distance") * F.col("weight")).alias("cost")
+    ).collect()  # one row a cluster
+    size = {r["cluster"]: r["size"] for r in found}
+    cost = float(sum(r["cost"] for r in found))
+    rows = [(i, [float(v) for v in c], size.get(i, 0), cost) for i, c in enumerate(centres)]
+    return spark.createDataFrame(rows, "cluster int, center array<double>, size bigint, cost double")
 
 
 def lead_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit buyer k-means and report centres, sizes and cost."""
-    model = fit_lead_model(spark, folder)
-    train = inputs.converted_features(spark, folder).filter("is_train")
-    return _segment_report(train, clustering.model_centres(model), "weight", spark)
+    model, vectors = fit_lead_model(spark, folder)
+    return _segment_report(vectors, clustering.model_centres(model), spark)
 
 
 def sales_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit sales k-means; report centres, sizes, cost and the held-out catalogue size."""
-    model = fit_sales_model(spark, folder)
+    model, vectors = fit_sales_model(spark, folder)
     centres = clustering.model_centres(model)
-    split = inputs.sales_split(spark, folder)
-    report = _segment_report(split.filter("is_train"), centres, None, spark)
-    test = clustering.assign(split.filter(~F.col("is_train")), centres).withColumn(
+    report = _segment_report(vectors, centres, spark)
+    held_out = inputs.sales_split(spark, folder).filter(~F.col("is_train"))
+    test = clustering.assign(held_out, centres).withColumn(
         "item", item(F.col("features"), SALES)
     )
     cat = recommend.catalog(test)

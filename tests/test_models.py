@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.operators import clustering, metrics
+from leadlens.operators.features import item
 from leadlens.plans import inputs, propensity, segmentation
+from leadlens.specs import SALES
 
 
 def test_boosted_trees(spark, small):
@@ -20,6 +22,17 @@ def test_boosted_trees(spark, small):
     assert 0.0 <= summary["area_under_roc"] <= 1.0 and 0.0 <= summary["area_under_pr"] <= 1.0
 
 
+def test_model_ranks_held_out_buyers_first(spark, small):
+    curve = propensity.propensity_model_scores_evaluation(spark, small)
+    points = curve.orderBy(F.desc("threshold")).select("fpr", "recall").collect()
+    area, x, y = 0.0, 0.0, 0.0
+    for fpr, recall in points:
+        area += (fpr - x) * (recall + y) / 2
+        x, y = fpr, recall
+    assert (x, y) == (1.0, 1.0)
+    assert area >= 0.6
+
+
 def test_segmentation_laws(spark, small):
     report = segmentation.lead_segmentation_job(spark, small).collect()
     assert len(report) <= 7
@@ -38,4 +51,9 @@ def test_segmentation_laws(spark, small):
 def test_sales_segmentation_catalogue(spark, small):
     report = segmentation.sales_segmentation_job(spark, small).collect()
     assert len(report) <= 7
-    assert sum(r["size"] for r in report) == inputs.sales_split(spark, small).filter("is_train").count()
+    split = inputs.sales_split(spark, small)
+    assert sum(r["size"] for r in report) == split.filter("is_train").count()
+    centres = [r["center"] for r in report]
+    assert report[0]["cost"] == pytest.approx(clustering.cost(split.filter("is_train"), centres).first()["cost"], rel=1e-9)
+    test = clustering.assign(split.filter("not is_train"), centres).select("cluster", item("features", SALES).alias("item"))
+    assert sum(r["catalog_items"] for r in report) == test.distinct().count()
