@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.tables import table
 from leadlens.llm.words import PLAIN, mix, slices, text_bytes
 
-#: Texts that the filters learn from, at most (a sample by a hash of the id).
+#: Texts of each language that the filters learn from, about at most (a sample by a hash of the text).
 SAMPLE_TEXTS = 20_000
 #: N-grams kept for each language, the most frequent first.
 LANGUAGE_GRAMS = 20_000
@@ -114,14 +114,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_filters(examples: DataFrame, sample: int = SAMPLE_TEXTS, keep: int = LANGUAGE_GRAMS) -> LanguageFilters:
     """Learn filters from ``text`` and ``lang``; rows lacking either teach nothing.
 
-    ``sample`` bounds the texts learned from, and ``keep`` the n-grams of each
-    language.  An n-gram belongs to the language that uses it most, and to
-    those that use it at least half as often.
+    ``sample`` bounds the texts learned from and ``keep`` the n-grams, both for
+    each language by itself: one with fewer texts teaches with all of them,
+    however large the table.  An n-gram belongs to the language that uses it
+    most, and to those that use it at least half as often.
     """
     examples = examples.where("text is not null and lang is not null").select("text", "lang")
-    total = examples.count()
-    if total > sample:
-        examples = examples.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < int(sample / total * (1 << 30)))
+    large = examples.groupBy("lang").count().where(F.col("count") > sample).collect()
+    if large:
+        parts = F.create_map(*(F.lit(x) for r in large for x in (r["lang"], int(sample / r["count"] * (1 << 30)))))
+        part = F.coalesce(parts[F.col("lang")], F.lit(1 << 30))
+        examples = examples.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) < part)
     counts = examples.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rate = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
     rate = rate.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where("rate >= 0.5 * most and n > 1")

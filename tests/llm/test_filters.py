@@ -121,6 +121,15 @@ def test_languages(spark, prose):
     assert {r["lang_pred"] for r in identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark, prose):
+    rows = [(i, prose(i, 12), "en") for i in range(3000)] + [(i, prose(i, 12, "fr"), "fr") for i in range(3000, 3008)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = fit_filters(docs, sample=100)
+    found = identify_languages(docs.where("lang = 'fr'"), filters).collect()
+    assert [r["lang_pred"] for r in found] == ["fr"] * 8
+    assert in_known_language(docs, filters).where("lang = 'fr'").count() == 8
+
+
 def test_toxicity_learns_terms(spark, prose):
     def text(i):  # the insults, one of them invented, are part of the made-up texts
         insult = " " if i % 3 else " you idiot " if i % 2 else " Zorgling, "
