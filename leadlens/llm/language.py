@@ -135,11 +135,13 @@ def fit_filters(examples: DataFrame, sample: int = SAMPLE_TEXTS, keep: int = LAN
     return LanguageFilters.build(grams, usual)
 
 
-def _guess(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], list[float]]:
-    """Language and score of each text of a column."""
-    names, scores = [], []
+def _guess(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], list[float], list[bool]]:
+    """Language and score of each text of a column, and whether it has n-grams to judge by."""
+    names, scores, judged = [], [], []
     for _, part in slices(texts):
-        shares = filters.shares(*byte_grams(part))
+        grams, first = byte_grams(part)
+        judged += (np.diff(first) > 0).tolist()
+        shares = filters.shares(grams, first)
         for text, share in zip(part.to_pylist(), shares, strict=True):
             if not len(share) or not text or not any(map(str.isalpha, text)):
                 names.append(UNKNOWN)
@@ -148,20 +150,20 @@ def _guess(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], list[f
                 best = int(share.argmax()) if share.max() > 0 else filters.usual
                 names.append(filters.languages[best])
                 scores.append(float(share[best]))
-    return names, scores
+    return names, scores, judged
 
 
 def _predict(batches: Iterator[pa.RecordBatch], filters: LanguageFilters) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, scores = _guess(batch["text"], filters)
+        names, scores, _ = _guess(batch["text"], filters)
         columns = [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
 
 def _recognised(batches: Iterator[pa.RecordBatch], filters: LanguageFilters, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, scores = _guess(batch["text"], filters)
-        yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, scores, strict=True)], pa.bool_()))
+        found = zip(*_guess(batch["text"], filters), strict=True)
+        yield batch.filter(pa.array([n != UNKNOWN and (s >= least or not judged) for n, s, judged in found], pa.bool_()))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -177,7 +179,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, filters: LanguageFilters, least: float = 0.1) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in a known language with a score of at least ``least``."""
+    """The rows of ``docs``, unchanged, whose text is in a known language with a score of at least ``least``.
+
+    A text whose only word is one ASCII letter has no n-gram to judge by and is kept.
+    """
     return docs.mapInArrow(partial(_recognised, filters=filters, least=least), docs.schema)
 
 

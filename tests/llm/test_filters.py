@@ -130,6 +130,12 @@ def test_rare_languages_are_learned_from_large_tables(spark, prose):
     assert in_known_language(docs, filters).where("lang = 'fr'").count() == 8
 
 
+def test_texts_too_short_to_judge_are_kept(spark, prose):
+    filters = fit_filters(spark.createDataFrame([(prose(i, 20), "en") for i in range(20)], "text string, lang string"))
+    docs = spark.createDataFrame([(1, "A."), (2, "7."), (3, "яяяяя"), (4, None), (5, "b")], "doc_id long, text string")
+    assert [r["doc_id"] for r in in_known_language(docs, filters).collect()] == [1, 5]
+
+
 def test_toxicity_learns_terms(spark, prose):
     def text(i):  # the insults, one of them invented, are part of the made-up texts
         insult = " " if i % 3 else " you idiot " if i % 2 else " Zorgling, "
