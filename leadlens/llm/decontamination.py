@@ -6,7 +6,8 @@ shared seeds (hashes of ``shortest`` consecutive words).  Each such pair is
 tiled: the longest common run of words not yet used is found with running
 Karp-Rabin hashes and marked in both texts, again and again, until no run of
 ``shortest`` words is left.  The share of the item's words under tiles is its
-coverage, which a reordered passage keeps.
+coverage, which a reordered passage keeps.  An item of fewer than ``shortest``
+words is one seed, and leaks where a document holds it whole.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ from leadlens.llm.words import PLAIN, gram_codes, slices, word_codes
 #: Bytes of item text that one pass over the documents carries to its tasks.
 PASS_BYTES = 64 << 20
 
+#: Characters that are words of their own, as their scripts set no spaces, or signs beyond ASCII that part words.
+_APART = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Javanese}\p{Balinese}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}])|[^\x00-\x7F\p{L}\p{M}\p{N}]"
+)
+
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 
@@ -85,48 +92,56 @@ def tile(item: np.ndarray, text: np.ndarray, at: np.ndarray, shortest: int) -> l
     return tiles
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text, and the index of its first one."""
+    return word_codes(pc.replace_substring_regex(pc.utf8_lower(texts), _APART, r" \1 "), PLAIN)
+
+
 class Items:
-    """Benchmark items with their seeds, sorted for lookup."""
+    """Benchmark items with their seeds, sorted for lookup, by the number of words in a seed."""
 
     def __init__(self, ids: list[int], texts: list[str], shortest: int) -> None:
-        column = pa.array(texts, pa.string())
-        codes, bounds = word_codes(pc.utf8_lower(column), PLAIN)
+        codes, bounds = _words(pa.array(texts, pa.string()))
         self.words = [codes[a:b] for a, b in itertools.pairwise(bounds)]
         self.ids = ids
-        seeds, first = gram_codes(codes, bounds, shortest)
-        owner = np.repeat(np.arange(len(ids)), np.diff(first))
-        long_enough = np.diff(bounds)[owner] >= shortest
-        pairs = np.unique(np.stack([seeds[long_enough], owner[long_enough].astype(np.uint64)]), axis=1)
-        self.seeds, self.owner = pairs[0], pairs[1].astype(np.int64)
+        self.seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        run = np.minimum(np.diff(bounds), shortest)
+        for n in np.unique(run[run > 0]).tolist():
+            seeds, first = gram_codes(codes, bounds, n)
+            owner = np.repeat(np.arange(len(ids)), np.diff(first))
+            own = run[owner] == n
+            pairs = np.unique(np.stack([seeds[own], owner[own].astype(np.uint64)]), axis=1)
+            self.seeds[n] = pairs[0], pairs[1].astype(np.int64)
 
 
-def _leaks(batches: Iterator[pa.RecordBatch], items: Items, shortest: int, coverage: float) -> Iterator[pa.RecordBatch]:
+def _leaks(batches: Iterator[pa.RecordBatch], items: Items, coverage: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, rows = batch["id"].to_pylist(), []
         for row, part in slices(batch["text"]):
-            codes, bounds = word_codes(pc.utf8_lower(part), PLAIN)
-            seeds, first = gram_codes(codes, bounds, shortest)
-            low = np.searchsorted(items.seeds, seeds)
-            hits = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == seeds) if len(items.seeds) else []
-            if not len(hits):
-                continue
-            many = np.searchsorted(items.seeds, seeds[hits], side="right") - low[hits]
-            item = items.owner[np.repeat(low[hits] - np.r_[0, np.cumsum(many)[:-1]], many) + np.arange(many.sum())]
-            place = np.repeat(hits, many)
-            doc = np.searchsorted(first, place, side="right") - 1
-            order = np.lexsort((place, item, doc))
-            doc, item, place = doc[order], item[order], place[order]
-            cut = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0), True])
-            for a, b in itertools.pairwise(cut):
-                d, words = int(doc[a]), items.words[item[a]]
-                start = place[a:b] - first[d]
-                at = np.unique(start[:, None] + np.arange(shortest))
-                if bounds[d] + at[-1] >= bounds[d + 1] or len(at) < coverage * len(words):
+            codes, bounds = _words(part)
+            for run, (known, owner) in items.seeds.items():
+                seeds, first = gram_codes(codes, bounds, run)
+                low = np.searchsorted(known, seeds)
+                hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == seeds)
+                if not len(hits):
                     continue
-                tiles = tile(words, codes[bounds[d] + at], at, shortest)
-                matched = sum(n for _, _, n in tiles)
-                if matched >= coverage * len(words):
-                    rows.append((ids[row + d], items.ids[item[a]], len(words), matched, matched / len(words), tiles))
+                many = np.searchsorted(known, seeds[hits], side="right") - low[hits]
+                item = owner[np.repeat(low[hits] - np.r_[0, np.cumsum(many)[:-1]], many) + np.arange(many.sum())]
+                place = np.repeat(hits, many)
+                doc = np.searchsorted(first, place, side="right") - 1
+                order = np.lexsort((place, item, doc))
+                doc, item, place = doc[order], item[order], place[order]
+                cut = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0), True])
+                for a, b in itertools.pairwise(cut):
+                    d, words = int(doc[a]), items.words[item[a]]
+                    start = place[a:b] - first[d]
+                    at = np.unique(start[:, None] + np.arange(run))
+                    if bounds[d] + at[-1] >= bounds[d + 1] or len(at) < coverage * len(words):
+                        continue
+                    tiles = tile(words, codes[bounds[d] + at], at, run)
+                    matched = sum(n for _, _, n in tiles)
+                    if matched >= coverage * len(words):
+                        rows.append((ids[row + d], items.ids[item[a]], len(words), matched, matched / len(words), tiles))
         if rows:
             tiles = [[dict(zip(("item_start", "text_start", "words"), t, strict=True)) for t in r[5]] for r in rows]
             kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("item_start", "text_start", "words")]))
@@ -139,9 +154,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, co
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored.  Words are runs of letters and digits
-    in lower case, so changed punctuation and case do not hide a leak.  Items of
-    fewer than ``shortest`` words, and null or empty texts, never match.  Items
-    with equal texts are each reported.  Items travel to the tasks in passes of
+    in lower case, so changed punctuation and case do not hide a leak; in scripts
+    without spaces, such as Chinese or Thai, each character is a word.  Items of
+    fewer than ``shortest`` words match where they stand whole; texts without
+    words never match.  Items with equal texts are each reported.  Items travel to the tasks in passes of
     at most ``PASS_BYTES`` of text, so benchmarks of any size fit.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
@@ -152,7 +168,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, co
     for n in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect() if size else []
         known = Items([r[0] for r in own], [r[1] for r in own], shortest)
-        found.append(rows.mapInArrow(partial(_leaks, items=known, shortest=shortest, coverage=coverage), RESULT))
+        found.append(rows.mapInArrow(partial(_leaks, items=known, coverage=coverage), RESULT))
     return reduce(DataFrame.union, found)
 
 

@@ -101,6 +101,16 @@ def test_leaks_survive_reordering(spark, prose):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0 == benchmark_leaks(docs.limit(0), items).count()
 
 
+def test_short_items_and_scripts_without_spaces_leak(spark):
+    texts = ["He said: YES, indeed!", "indeed yes", "他说：天地玄黄，宇宙洪荒。完", "天地", "yes", "« Où » est-il"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "yes indeed"), (2, "天地玄黄宇宙洪荒"), (3, "玄黄"), (4, "où est"), (5, "?!"), (6, "ไทย")]
+    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["item_words"], r["coverage"]) for r in found) == [
+        (0, 1, 2, 1.0), (2, 2, 8, 1.0), (2, 3, 2, 1.0), (5, 4, 2, 1.0)
+    ]
+
+
 def test_longest_tiles_come_first():
     item, text = np.arange(1, 21, dtype=np.uint64), np.r_[np.arange(15, 21), 99, np.arange(1, 13)].astype(np.uint64)
     assert tile(item, text, np.arange(len(text)), 5) == [(0, 7, 12), (14, 0, 6)]
