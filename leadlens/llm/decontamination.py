@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.tables import table
+from leadlens.llm.tables import saved, table
 from leadlens.llm.words import PLAIN, gram_codes, slices, word_codes
 
 #: Bytes of item text that one pass over the documents carries to its tasks.
@@ -158,18 +158,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shortest: int = 5, co
     without spaces, such as Chinese or Thai, each character is a word.  Items of
     fewer than ``shortest`` words match where they stand whole; texts without
     words never match.  Items with equal texts are each reported.  Items travel to the tasks in passes of
-    at most ``PASS_BYTES`` of text, so benchmarks of any size fit.
+    about ``PASS_BYTES`` of text.  If there are several, the leaks of each are
+    saved before the next is read, so only one is held in memory at a time.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // PASS_BYTES + 1
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = []
-    for n in range(passes):
+
+    def leaks_of(n: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect() if size else []
         known = Items([r[0] for r in own], [r[1] for r in own], shortest)
-        found.append(rows.mapInArrow(partial(_leaks, items=known, coverage=coverage), RESULT))
-    return reduce(DataFrame.union, found)
+        leaks = rows.mapInArrow(partial(_leaks, items=known, coverage=coverage), RESULT)
+        return saved(leaks, "leaks") if passes > 1 else leaks
+
+    return reduce(DataFrame.union, map(leaks_of, range(passes)))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.llm import decontamination
 from leadlens.llm.decontamination import benchmark_leaks, tile
 from leadlens.llm.language import fit_filters, identify_languages, in_known_language
 from leadlens.llm.secret_scan import RULES, find_secrets, trigram_query
+from leadlens.llm.tables import saved
 from leadlens.llm.toxicity import fit_toxicity
 from leadlens.llm.url_filter import RULES as URL_RULES
 from leadlens.llm.url_filter import build_cascade, judge_urls, listed
@@ -111,6 +113,27 @@ def test_short_items_and_scripts_without_spaces_leak(spark):
     ]
 
 
+def test_large_benchmarks_are_held_one_pass_at_a_time(spark, prose, monkeypatch):
+    steps, start = [], decontamination.Items.__init__
+
+    def read(self, *args):
+        steps.append("read")
+        start(self, *args)
+
+    def written(df, name):
+        result = saved(df, name)
+        steps.append("saved")
+        return result
+
+    monkeypatch.setattr(decontamination.Items, "__init__", read)
+    monkeypatch.setattr(decontamination, "saved", written, raising=False)
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 1000)
+    items = spark.createDataFrame([(i, prose(i, 20)) for i in range(20)], "item_id long, text string")
+    found = benchmark_leaks(items.withColumnRenamed("item_id", "doc_id"), items)
+    assert len(steps) > 4 and steps == ["read", "saved"] * (len(steps) // 2)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(20)]
+
+
 def test_longest_tiles_come_first():
     item, text = np.arange(1, 21, dtype=np.uint64), np.r_[np.arange(15, 21), 99, np.arange(1, 13)].astype(np.uint64)
     assert tile(item, text, np.arange(len(text)), 5) == [(0, 7, 12), (14, 0, 6)]
