@@ -123,8 +123,21 @@ def _part_rows(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Itera
 
 
 def _key_batch(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+    """Each key once, with its smallest node; the key's other nodes meet that one under a key of the pair's own.
+
+    All nodes that shared a key stay connected, and a key that very many
+    documents have sends one row from here instead of one for each of them.
+    """
+    key, node = np.concatenate(keys), np.concatenate(nodes)
+    by = np.lexsort((node, key))
+    key, node = key[by], node[by]
+    new = np.r_[True, key[1:] != key[:-1]]
+    hub = node[new][np.cumsum(new) - 1]
+    apart = hub != node
+    hub, other = np.unique(np.stack([hub[apart], node[apart]]), axis=1)
+    pair = mix(mix(hub.view(np.uint64)) + other.view(np.uint64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"]
+        [pa.array(np.r_[key[new], pair, pair].view(np.int64)), pa.array(np.r_[node[new], hub, other])], ["key", "node"]
     )
 
 

@@ -1,11 +1,12 @@
 """The similarity join and its parts against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import components
-from leadlens.llm.set_join import linked, part_keys, similar_groups, size_classes
+from leadlens.llm.set_join import _part_rows, linked, part_keys, similar_groups, size_classes
 
 
 def expected(rows, k, percent):
@@ -66,6 +67,15 @@ def test_linked_sets_share_a_key(percent):
                         assert len(keys[0]) < 20 * size + 300
 
 
+def test_common_keys_leave_a_task_once(prose):
+    texts = [prose(0, 60)] * 200 + [prose(i, 60) for i in range(1, 100)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    rows = pa.Table.from_batches(_part_rows([batch], 5, 80)).to_pandas()
+    assert rows.groupby("key").size().max() == 2
+    met = rows.groupby("key")["node"].agg(["min", "max"])
+    assert {(0, 2 * i) for i in range(1, 200)} <= set(met.itertuples(index=False, name=None))
+
+
 def test_links_connect_what_is_similar():
     base = np.arange(100, dtype=np.uint64)
     sets = [base, np.r_[base[8:], np.uint64(500)], np.r_[base[16:], np.uint64(600)], base + np.uint64(1000)]
