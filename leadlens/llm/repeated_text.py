@@ -3,25 +3,29 @@
 Every byte starts a suffix of its document, and a passage repeats where two
 suffixes agree in their first ``least`` bytes.  Sorting all suffixes at once
 would take many times the corpus, so they are sorted one bucket at a time, and
-most never enter a bucket:
-
-1. *Cover sample.*  A difference cover holds 12 of every 133 positions, such that
-   any two suffixes meet two of its positions at one common distance below 133.
-   The sample is ranked first, in buckets: does the text that follows occur again?
-2. *Long ties.*  A suffix can tie with another one for ``least`` bytes only if
-   its next 133 bytes hold a sample position that does.  Only such suffixes are
-   sorted, in buckets again, and neighbours with an equal start are repeats.
+most never enter a bucket.  A difference cover decides that: it holds 12 of every
+133 positions, such that any two suffixes meet two of them at one common
+distance below 133.
+
+1. *Ranks of the cover sample.*  Only the sample is sorted at first: does the
+   text that follows a position occur again?  A suffix can tie with another one
+   for ``least`` bytes only if its next 133 bytes hold a position where it does.
+2. *Long ties.*  Where the sample finds 332 equal bytes, all suffixes that start
+   in the first 133 of them tie.  Their rank is settled, and only the first
+   chunk that has them sorts them any further, for others to be compared with.
+3. *Suffixes.*  The remaining ones, mostly near the ends of repeats, are sorted.
 
 Suffixes are sorted by fingerprints of their text, since only equality matters.
 Documents are dealt into chunks and fingerprints into buckets, both of bounded
-size.  Chunks send each bucket its fingerprints packed and in order, and get back one
-bit for each, so no text or position travels with them.  Texts are dealt out once.
+size.  Chunks send each bucket its fingerprints packed and in order, and get back
+bits for them, so no text or position travels with them.  Texts are dealt out once.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +72,11 @@ def cover_sample(cuts: np.ndarray, least: int) -> np.ndarray:
 
 
 def may_repeat(cuts: np.ndarray, sample: np.ndarray, least: int) -> np.ndarray:
-    """Suffixes with one of these sample positions among their next PERIOD bytes and ``least`` bytes to go."""
+    """Which suffixes have one of these sample positions among their next PERIOD bytes, and ``least`` bytes to go."""
     doc = np.searchsorted(cuts, sample, side="right")
     first = np.maximum(sample - PERIOD + 1, cuts[doc - 1])
     last = np.minimum(sample, cuts[doc] - least)
-    return np.flatnonzero(covered(first, last + 1, int(cuts[-1])))
+    return covered(first, last + 1, int(cuts[-1]))
 
 
 def covered(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
@@ -104,13 +108,21 @@ class Keys:
         blobs = [self.distinct[self.cuts[b] : self.cuts[b + 1]].astype(self.kind).tobytes() for b in used]
         return pa.table({"bucket": pa.array(used, pa.int64()), "chunk": pa.array([chunk] * len(used), pa.int64()), "codes": pa.array(blobs, pa.binary())})
 
-    def repeated(self, answers: pa.Table) -> np.ndarray:
-        """Which of the fingerprints occur again, in this chunk or, by the buckets' answers, in others."""
-        again = self.twice.copy()
-        for bucket, bits in zip(answers["bucket"].to_pylist(), answers["known"].to_pylist(), strict=True):
+    def answered(self, answers: pa.Table, column: str) -> np.ndarray:
+        """For each fingerprint, the bit of this column that its bucket sent."""
+        found = np.zeros(len(self.distinct), bool)
+        for bucket, bits in zip(answers["bucket"].to_pylist(), answers[column].to_pylist(), strict=True):
             low, high = self.cuts[bucket : bucket + 2]
-            again[low:high] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low).astype(bool)
-        return _among(self.codes, self.distinct[again])
+            found[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low)
+        return found
+
+    def repeated(self, answers: pa.Table) -> np.ndarray:
+        """Which of the fingerprints occur again, in this chunk or another one."""
+        return _among(self.codes, self.distinct[self.twice | self.answered(answers, "known")])
+
+    def sent_before(self, answers: pa.Table) -> np.ndarray:
+        """Which of them a chunk with a lower number has too."""
+        return _among(self.codes, self.distinct[self.answered(answers, "earlier")])
 
 
 def _among(codes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -119,41 +131,53 @@ def _among(codes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, codes), len(ordered) - 1)] == codes
 
 
-def _shared(rows: pa.Table, kind: type) -> pa.Table:
-    """Sort one bucket; answer each chunk which of its fingerprints another chunk has too."""
-    sent = [np.frombuffer(codes.as_py(), kind) for codes in rows["codes"]]
+def _shared(rows: pa.Table, step: int) -> pa.Table:
+    """Sort one bucket; answer each chunk which of its fingerprints other chunks, and earlier ones, have too."""
+    rows = rows.sort_by("chunk")
+    sent = [np.frombuffer(codes.as_py(), np.uint32 if step == 1 else np.uint64) for codes in rows["codes"]]
     ordered = np.sort(np.concatenate(sent))
-    shared = ordered[1:][ordered[1:] == ordered[:-1]]
-    known = [np.packbits(_among(codes, shared)).tobytes() for codes in sent]
-    return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "known": pa.array(known, pa.binary())})
-
-
-def _sample_keys(raw: np.ndarray, cuts: np.ndarray, least: int, bits: int) -> tuple[np.ndarray, Keys]:
-    sample = cover_sample(cuts, least)
-    return sample, Keys(fingerprints(raw, sample, least - PERIOD + 1), bits, short=True)
-
-
-def _suffix_keys(raw: np.ndarray, cuts: np.ndarray, answers: pa.Table, least: int, bits: int) -> tuple[np.ndarray, Keys]:
-    sample, keys = _sample_keys(raw, cuts, least, bits)
-    suffixes = may_repeat(cuts, sample[keys.repeated(answers)], least)
-    return suffixes, Keys(fingerprints(raw, suffixes, least), bits, short=False)
-
-
-def _ask_sample(texts: pa.Table, least: int, bits: int) -> pa.Table:
-    raw, cuts = text_bytes(texts["text"].combine_chunks())
-    return _sample_keys(raw, cuts, least, bits)[1].packed(texts["chunk"][0].as_py())
+    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    seen = np.zeros(len(shared), bool)
+    known, earlier = [], []
+    for codes in sent:
+        again = _among(codes, shared)
+        place = np.searchsorted(shared, codes[again])
+        before = again.copy()
+        before[again] = seen[place]
+        seen[place] = True
+        known.append(np.packbits(again).tobytes())
+        earlier.append(np.packbits(before).tobytes())
+    return pa.table({
+        "chunk": rows["chunk"], "bucket": rows["bucket"], "step": pa.array([step] * len(sent), pa.int32()),
+        "known": pa.array(known, pa.binary()), "earlier": pa.array(earlier, pa.binary()),
+    })
 
 
-def _ask_suffixes(texts: pa.Table, answers: pa.Table, least: int, bits: int) -> pa.Table:
+def _sort_chunk(texts: pa.Table, answers: pa.Table | None, least: int, bits: int, step: int) -> tuple[Keys, np.ndarray, np.ndarray]:
+    """Take one chunk to a step: its fingerprints, where they start, and what is known to repeat before it."""
     raw, cuts = text_bytes(texts["text"].combine_chunks())
-    return _suffix_keys(raw, cuts, answers, least, bits)[1].packed(texts["chunk"][0].as_py())
+    of_step = [answers.filter(pc.equal(answers["step"], n)) for n in range(1, step)] if answers is not None else []
+    at = cover_sample(cuts, least)
+    keys = Keys(fingerprints(raw, at, least - PERIOD + 1), bits, short=True)
+    settled = np.zeros(len(raw), bool)
+    if step > 1:
+        sample = at[keys.repeated(of_step[0])]
+        reach = least + PERIOD - 1
+        at = sample[sample + reach <= cuts[np.searchsorted(cuts, sample, side="right")]]
+        keys = Keys(fingerprints(raw, at, reach), bits, short=False)
+    if step > 2:
+        tied, left = at[keys.repeated(of_step[1])], at[keys.sent_before(of_step[1])]
+        settled = covered(tied, tied + PERIOD, len(raw))
+        at = np.flatnonzero(may_repeat(cuts, sample, least) & ~covered(left, left + PERIOD, len(raw)))
+        keys = Keys(fingerprints(raw, at, least), bits, short=False)
+    if step > 3:
+        settled[at[keys.repeated(of_step[2])]] = True
+    return keys, at, settled
 
 
 def _cut(texts: pa.Table, answers: pa.Table, least: int, bits: int) -> pa.Table:
     raw, cuts = text_bytes(texts["text"].combine_chunks())
-    of_suffixes = answers["suffixes"].to_numpy()
-    suffixes, keys = _suffix_keys(raw, cuts, answers.filter(pa.array(~of_suffixes)), least, bits)
-    start = suffixes[keys.repeated(answers.filter(pa.array(of_suffixes)))]
+    start = np.flatnonzero(_sort_chunk(texts, answers, least, bits, step=4)[2])
     gone = covered(start, start + least, len(raw))
     spans, kept = [], []
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
@@ -189,18 +213,20 @@ def remove_repeats(
     bits = max(1, (size // bucket_codes).bit_length())
     chunk = F.pmod(F.xxhash64("id", "text"), F.lit(size // chunk_bytes + 1))
     texts = docs.withColumn("chunk", chunk).groupBy("chunk")
-    sent, answered = "bucket long, chunk long, codes binary", "chunk long, bucket long, known binary"
-    known = {"least": least, "bits": bits}
+    sent = "bucket long, chunk long, codes binary"
+    answered = "chunk long, bucket long, step int, known binary, earlier binary"
 
-    def answers(asked: DataFrame, kind: type) -> DataFrame:
-        return asked.groupBy("bucket").applyInArrow(lambda rows: _shared(rows, kind), answered)
+    def asked(texts: pa.Table, answers: pa.Table | None, step: int) -> pa.Table:
+        return _sort_chunk(texts, answers, least, bits, step)[0].packed(texts["chunk"][0].as_py())
 
-    sample = answers(texts.applyInArrow(lambda t: _ask_sample(t, **known), sent), np.uint32)
-    asked = texts.cogroup(sample.groupBy("chunk")).applyInArrow(lambda t, a: _ask_suffixes(t, a, **known), sent)
-    both = sample.withColumn("suffixes", F.lit(False)).union(answers(asked, np.uint64).withColumn("suffixes", F.lit(True)))
+    sample = texts.applyInArrow(lambda t: asked(t, None, 1), sent).groupBy("bucket").applyInArrow(lambda r: _shared(r, 1), answered)
+    long = texts.cogroup(sample.groupBy("chunk")).applyInArrow(lambda t, a: asked(t, a, 2), sent)
+    ties = sample.union(long.groupBy("bucket").applyInArrow(lambda r: _shared(r, 2), answered))
+    rest = texts.cogroup(ties.groupBy("chunk")).applyInArrow(lambda t, a: asked(t, a, 3), sent)
+    every = ties.union(rest.groupBy("bucket").applyInArrow(lambda r: _shared(r, 3), answered))
     kind = docs.schema["id"].dataType.simpleString()
-    found = texts.cogroup(both.groupBy("chunk")).applyInArrow(
-        lambda t, a: _cut(t, a, **known), f"id {kind}, n_bytes long, spans array<struct<start long, stop long>>, kept binary"
+    found = texts.cogroup(every.groupBy("chunk")).applyInArrow(
+        lambda t, a: _cut(t, a, least, bits), f"id {kind}, n_bytes long, spans array<struct<start long, stop long>>, kept binary"
     )
     return found.withColumnRenamed("id", id_column)
 

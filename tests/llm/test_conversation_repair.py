@@ -55,7 +55,7 @@ def test_conversations(spark):
         (5, 3, "user", " \t", False),
     ]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, absent boolean")
-    found = {r["conv_id"]: r for r in repair.repair_conversations(df.withColumnRenamed("absent", "absent")).collect()}
+    found = {r["conv_id"]: r for r in repair.repair_conversations(df).collect()}
     short = {i: (r["gaps"], r["blank"], r["duplicate"], r["truncated"], r["illegal"], r["cost"], r["audit"]) for i, r in found.items()}
     assert short == {
         1: (0, 0, 0, 0, 0, 0, "KK"),
