@@ -162,8 +162,12 @@ def _predict(batches: Iterator[pa.RecordBatch], filters: LanguageFilters) -> Ite
 
 def _recognised(batches: Iterator[pa.RecordBatch], filters: LanguageFilters, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = zip(*_guess(batch["text"], filters), strict=True)
-        yield batch.filter(pa.array([n != UNKNOWN and (s >= least or not judged) for n, s, judged in found], pa.bool_()))
+        if filters.languages:
+            found = zip(*_guess(batch["text"], filters), strict=True)
+            kept = [n != UNKNOWN and (s >= least or not judged) for n, s, judged in found]
+        else:
+            kept = [any(map(str.isalpha, text or "")) for text in batch["text"].to_pylist()]
+        yield batch.filter(pa.array(kept, pa.bool_()))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -181,7 +185,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def in_known_language(docs: DataFrame, filters: LanguageFilters, least: float = 0.1) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is in a known language with a score of at least ``least``.
 
-    A text whose only word is one ASCII letter has no n-gram to judge by and is kept.
+    A text whose only word is one ASCII letter has no n-gram to judge by and is
+    kept.  Filters that learned no language reject only texts without letters.
     """
     return docs.mapInArrow(partial(_recognised, filters=filters, least=least), docs.schema)
 
