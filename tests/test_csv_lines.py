@@ -21,6 +21,13 @@ def test_quoted_cells_and_escapes(spark):
     assert cells(spark, '"Less than 25,000",3') == ["Less than 25,000", "3"]
 
 
+def test_quoted_cells_of_any_length(spark):
+    long = "x, y " * 200_000
+    assert cells(spark, f'a,"{long}",b') == ["a", long, "b"]
+    assert cells(spark, 'a,"' + '""' * 20_000 + '",b') == ["a", '"' * 20_000, "b"]
+    assert cells(spark, f'a,"{long}') == ["a", long]
+
+
 def test_cell_count_ignores_commas_inside_quotes(spark):
     df = spark.createDataFrame([('a,"b,c",d',), ('a,b"c,d',)], "line string")
     assert [r[0] for r in df.select(F.size(split_cells(F.col("line")))).collect()] == [3, 2]
