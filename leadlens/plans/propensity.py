@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.functions.hashing import is_train
-from leadlens.operators import metrics, propensity
+from leadlens import sources
+from leadlens.functions.hashing import is_train, split_bucket
+from leadlens.operators import ingest, metrics, propensity
 from leadlens.plans import evaluation, inputs
-from leadlens.session import run_folder
+from leadlens.session import run_folder, saved
+from leadlens.specs import LEADS, SALES
 
 
 def fit_model(spark: SparkSession, folder: str):
@@ -71,3 +73,68 @@ def propensity_model_scores_evaluation(spark: SparkSession, folder: str) -> Data
     test = inputs.labeled_weighted_features(spark, folder).filter(~F.col("is_train"))
     scored = propensity.score(fit_model(spark, folder), test)
     return metrics.threshold_metrics(evaluation.confusion(scored.select(F.col("probability").alias("score"), "label", "weight")))
+
+
+DEPTHS = (3, 5, 7)
+FOLDS = 3
+
+
+def propensity_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the trees' depth by cross-validation on training customers; one row per depth and fold.
+
+    Customers are dealt into folds by a hash of their id, so no customer is
+    both learned from and validated on.  The depth with the greatest mean area
+    under ROC (ties: the smaller) is ``chosen``; a model of that depth is fitted
+    on all training rows and saved next to the areas.
+    """
+    fold = split_bucket(F.col("customer_id"), seed=2, buckets=FOLDS).cast("int").alias("fold")
+    train = inputs.labeled_weighted_features(spark, folder).where("is_train")
+    train = saved(train.select("features", "label", "weight", fold), "tuning-rows")
+    rows = []
+    for depth in DEPTHS:
+        for n in range(FOLDS):
+            others, own = train.where(F.col("fold") != n), train.where(F.col("fold") == n)
+            model = propensity.fit(others, max_depth=depth, seed=inputs.SEED, weight="weight")
+            scored = propensity.score(model, own).select(F.col("probability").alias("score"), "label", "weight")
+            quality = evaluation.evaluate(scored).first()
+            rows.append((depth, n, quality["test_rows"], quality["positives"], quality["area_under_roc"]))
+    total = sum(r[2] for r in rows[:FOLDS])
+    mean = {depth: sum(r[4] for r in rows if r[0] == depth) / FOLDS for depth in DEPTHS}
+    best = min(DEPTHS, key=lambda depth: (-mean[depth], depth))
+    out = run_folder(spark, "propensity-tuning")
+    propensity.save(propensity.fit(train, max_depth=best, seed=inputs.SEED, weight="weight"), f"{out}/model")
+    report = spark.createDataFrame(
+        [(depth, n, total - size, size, positives, area, depth == best) for depth, n, size, positives, area in rows],
+        "max_depth int, fold int, train_rows long, validation_rows long, positives long, area_under_roc double, chosen boolean",
+    )
+    report.write.parquet(f"{out}/areas")
+    return report
+
+
+def extended_tables(spark: SparkSession, folder: str, output: str) -> str:
+    """A table folder with the stored leads and sales plus the good rows of all delivered files, each file once."""
+    ingest.ingest(sources.csv_drops(spark, folder), f"{output}/ingested")
+    for table, delivered, spec in (("old_leads", "new_leads", LEADS), ("car_sales", "car_sales", SALES)):
+        stored = sources.read_table(spark, sources.table_path(folder, table), spec)
+        added = ingest.ingested(spark, f"{output}/ingested", delivered).select(stored.columns)
+        stored.union(added).write.parquet(sources.table_path(output, table))
+    return output
+
+
+def propensity_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain with the delivered files, and compare with the current model on the same hold-out customers.
+
+    One row per model, ``current`` and ``refreshed``.  Both are rated on the hold-out
+    customers of the stored and delivered rows together; customers keep their
+    side of the split, so neither model has learned from any of them.  Both
+    models, the ingested rows and the quarantined lines are saved.
+    """
+    extended = extended_tables(spark, folder, run_folder(spark, "refresh"))
+    test = saved(inputs.labeled_weighted_features(spark, extended).where("not is_train"), "refresh-test")
+    reports = []
+    for name, tables in (("current", folder), ("refreshed", extended)):
+        model = fit_model(spark, tables)
+        rows = inputs.labeled_weighted_features(spark, tables).where("is_train").agg(F.sum("weight").alias("train_rows"))
+        scored = propensity.score(model, test).select(F.col("probability").alias("score"), "label", "weight")
+        reports.append(rows.select(F.lit(name).alias("model"), "train_rows").join(F.broadcast(evaluation.evaluate(scored))))  # one row each
+    return reports[0].union(reports[1])
