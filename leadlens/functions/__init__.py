@@ -12,6 +12,7 @@ from leadlens.functions.cells import (
     fill_na,
     is_decimal,
     parse_number,
+    parse_numbers,
     strip_controls,
     to_bigint,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "fill_na",
     "is_decimal",
     "parse_number",
+    "parse_numbers",
     "strip_controls",
     "to_bigint",
     "split_bucket",

@@ -52,15 +52,29 @@ def is_decimal(col: Column) -> Column:
     return strip_controls(col).rlike(_DECIMAL)
 
 
-def parse_number(col: Column, column_name: str) -> Column:
-    """Read a cleaned cell as a double after trimming; null gives 0.0.
+# A row's cells, each as its column's name, U+0002, the text and U+0001.
+_NUMBER = r"[\x00\x03-\x20]*+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+[\x00\x03-\x20]*+"
+_NUMBERS = rf"^(?:[^\x02]*+\x02{_NUMBER}\x01)*+"
+
+
+def parse_numbers(cells: Mapping[str, Column]) -> Column:
+    """array<double> of cleaned cells, read as decimal numbers after trimming; null gives 0.0.
 
     A non-null cell that is not a number stops the job with an error naming
-    the column and the text, instead of silently becoming 0.
+    the column and the text, instead of silently becoming 0.  One pattern checks
+    the whole row, which keeps the generated code small.
     """
-    value = F.when(is_decimal(col), strip_controls(col).try_cast("double"))
-    failure = F.raise_error(F.concat(F.lit(f"not a number in {column_name}: "), col)).cast("double")
-    return F.when(col.isNull(), F.lit(0.0)).otherwise(F.coalesce(value, failure))
+    row = F.concat(*[part for name, c in cells.items() for part in (F.lit(f"{name}\x02"), F.coalesce(c, F.lit("0")), F.lit("\x01"))])
+    wrong = F.regexp_replace(F.regexp_extract(row, _NUMBERS + r"([^\x01]*)", 1), "\x02", ": ")
+    values = F.array(*[F.coalesce(c.try_cast("double"), F.lit(0.0)) for c in cells.values()])
+    return F.when(row.rlike(_NUMBERS + "$"), values).otherwise(
+        F.raise_error(F.concat(F.lit("not a number in "), wrong)).cast("array<double>")
+    )
+
+
+def parse_number(col: Column, column_name: str) -> Column:
+    """One cell read as :func:`parse_numbers` does."""
+    return F.get(parse_numbers({column_name: col}), 0)
 
 
 def to_bigint(col: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.cells import decode_value, parse_number
+from leadlens.functions.cells import decode_value, parse_numbers
 from leadlens.specs import TableSpec
 
 
@@ -15,7 +15,7 @@ def feature_vector(spec: TableSpec) -> Column:
     Codes are read as one decimal number (``'010'`` is 10.0); a null cell is
     0.0 in its own slot; text that is not a number fails the job.
     """
-    return F.array(*[parse_number(F.col(c), c) for c in spec.features])
+    return parse_numbers({c: F.col(c) for c in spec.features})
 
 
 def featurize(cleaned: DataFrame, spec: TableSpec, keep: tuple[str, ...] | None = None) -> DataFrame:

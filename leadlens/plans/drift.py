@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens import sources
-from leadlens.functions.cells import NA, category_code, fill_na, parse_number
+from leadlens.functions.cells import NA, category_code, fill_na, parse_numbers
 from leadlens.operators import drift
 from leadlens.plans.sqlparts import CLEAN_LEADS, CLEAN_NEW_LEADS, LEAD_FEATURES
 from leadlens.specs import LEADS
@@ -14,12 +14,12 @@ from leadlens.specs import LEADS
 
 def _cells(leads: DataFrame) -> DataFrame:
     """The feature values of raw lead rows, and which of their cells are null or the missing mark."""
-    def value(name: str):
+    def value(name: str) -> Column:
         cell = F.col(name)
-        return parse_number(category_code(cell, LEADS.dictionary) if name in LEADS.categories else fill_na(cell), name)
+        return category_code(cell, LEADS.dictionary) if name in LEADS.categories else fill_na(cell)
 
     missing = [F.col(c).isNull() | (F.col(c) == NA) for c in LEADS.features]
-    return leads.select(F.array(*map(value, LEADS.features)).alias("values"), F.array(*missing).alias("missing"))
+    return leads.select(parse_numbers({c: value(c) for c in LEADS.features}).alias("values"), F.array(*missing).alias("missing"))
 
 
 def lead_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
