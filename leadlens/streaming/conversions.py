@@ -1,91 +1,30 @@
 """Following each delivered lead to their first purchase, while files arrive in any order.
 
-Two streams, each with a state of its own that Spark keeps and restores:
-
-* :func:`start_accepting` turns delivery lines into good rows, each written once.
-  Its state holds, for each file name, the delivery that counts and whether its
-  header was right; lines that come before their header wait there.
-* :func:`start_following` reads these rows and keeps, for each customer, the first
-  lead, the number of sales and the first sale.  A sale counts whether it comes
-  before or after its lead.
-
-So no batch reads again what earlier ones have read.  A batch that is replayed
-after a failure overwrites what it wrote, and :func:`conversions` returns each
-customer's current row.
+The stream reads accepted rows (:mod:`leadlens.streaming.accepted`) and keeps, for
+each customer, the first lead, the number of sales and the first sale.  A sale
+counts whether it comes before or after its lead.  A batch that is replayed after
+a failure overwrites what it wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import StructType
-
-from leadlens.functions.cells import fill_na
-from leadlens.operators import ingest as rules
-from leadlens.sources.csv_lines import header_matches, parse_cells, quote_count
-
-ACCEPTED = "feed string, arrived_at timestamp, line string"
-ROWS = "feed string, arrived_at timestamp, customer_id string"
-
-
-def _accept(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Data lines of a file's first delivery, as soon as its header is known to be right."""
-    lines = pd.concat(list(batches)).sort_values(["arrived_at", "delivery_id", "line_no"])
-    delivery, verdict, waiting = state.get if state.exists else (int(lines["delivery_id"].iloc[0]), "unknown", [])
-    own = lines[lines["delivery_id"] == delivery]
-    head = own.loc[own["line_no"] == 1, "header_ok"]
-    if len(head):
-        verdict = "right" if head.iloc[0] else "wrong"
-    text = [*waiting, *own.loc[(own["line_no"] > 1) & (own["line"] != ""), "line"]]
-    state.update((delivery, verdict, text if verdict == "unknown" else []))
-    if verdict == "right" and text:
-        first = lines.iloc[0] if own.empty else own.iloc[0]
-        yield pd.DataFrame({"feed": first["feed"], "arrived_at": first["arrived_at"], "line": text})
 
+from leadlens.streaming.accepted import accepted_rows, customer_id, run, upserts
 
-def start_accepting(spark: SparkSession, landing: str, schema: StructType, rows: str, checkpoint: str,
-                    files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Write the feed, arrival and cleaned customer id of every good row of the deliveries in ``landing`` to ``rows``.
 
-    Of several deliveries of one file the first to arrive counts.  Rows without a
-    customer id are left out.  With ``available_now`` the stream stops after what
-    has landed; started again with the same ``checkpoint``, it goes on from there.
-    """
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    head = F.when(F.col("line_no") == 1, F.coalesce(rules.per_feed(F.col("feed"), lambda spec: header_matches(F.col("line"), spec)), F.lit(False)))
-    lines = source.select("file_name", "delivery_id", "arrived_at", "feed", "line_no", "line", head.alias("header_ok"))
-    accepted = lines.groupBy("file_name").applyInPandasWithState(
-        _accept, ACCEPTED, "delivery long, verdict string, waiting array<string>", "append", "NoTimeout"
-    )
-    cells = accepted.where(quote_count(F.col("line")) % 2 == 0).withColumn("cells", parse_cells(F.col("line")))
-    good = cells.where(F.size("cells") == rules.per_feed(F.col("feed"), lambda spec: F.lit(len(spec.columns))))
-    ids = good.select("feed", "arrived_at", fill_na(F.get("cells", F.lit(0))).alias("customer_id")).where("customer_id is not null")
-    return _run(ids.writeStream.format("parquet").option("path", rows).outputMode("append"), checkpoint, available_now)
-
-
-def start_following(spark: SparkSession, rows: str, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start(spark: SparkSession, rows: str, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep one row per customer up to date with the good rows in ``rows``; read them with :func:`conversions`."""
     lead, sale = F.col("feed") == "new_leads", F.col("feed") == "sales"
-    customers = spark.readStream.schema(ROWS).parquet(rows).groupBy("customer_id").agg(
+    customers = accepted_rows(spark, rows).select("feed", "arrived_at", customer_id()).where("customer_id is not null").groupBy("customer_id").agg(
         F.min(F.when(lead, F.col("arrived_at"))).alias("first_lead_at"),
         F.count_if(sale).alias("sales"),
         F.min(F.when(sale, F.col("arrived_at"))).alias("first_sale_at"),
     )
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    return _run(customers.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
-
-
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    return run(upserts(customers, output), checkpoint, available_now)
 
 
 def conversions(spark: SparkSession, output: str) -> DataFrame:
