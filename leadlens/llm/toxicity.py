@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlens.llm.tables import saved, table
 from leadlens.llm.words import PLAIN, slices, text_bytes, word_codes
@@ -143,18 +144,22 @@ class ToxicityModel:
     base: float  # the score of every text where the examples hold one class only
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """All columns of ``docs`` but ``text``, and ``score`` from 0 to 1."""
-        kept = [c for c in docs.columns if c != "text"]
+        """All columns of ``docs`` but ``text``, and ``score`` from 0 to 1, which replaces a column of that name.
+
+        Null and empty texts have features of 0 and score what such texts do.
+        """
+        kept = [f"`{c}`" for c in docs.columns if c not in ("text", "score")]
         if self.trees is None:
             return docs.select(*kept, F.lit(self.base).alias("score"))
-        found = self.trees.transform(_vectors(docs, self.terms))
+        # packed, so that no column clashes with those of the models
+        found = self.trees.transform(_vectors(docs.select(F.struct(*kept).alias("row"), "text"), self.terms))
         found = self.calibration.transform(found.withColumn("raw_score", vector_to_array("probability")[1]))
-        return found.select(*kept, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")).alias("score"))
+        return found.select("row.*", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")).alias("score"))
 
 
 def _vectors(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    values = docs.mapInArrow(partial(_features, terms=terms), f"{kept}, values array<double>")
+    kept = [f for f in docs.schema if f.name != "text"]
+    values = docs.mapInArrow(partial(_features, terms=terms), T.StructType([*kept, T.StructField("values", T.ArrayType(T.DoubleType()))]))
     return values.withColumn("features", array_to_vector("values")).drop("values")
 
 

@@ -191,3 +191,14 @@ def test_short_texts_have_features(text):
     from leadlens.llm.toxicity import FEATURES, term_codes, text_features
 
     assert text_features(pa.array([text, None]), term_codes(["b"])).shape == (2, len(FEATURES))
+
+
+def test_toxicity_keeps_columns_of_any_name(spark, prose):
+    texts = [prose(i, 30) for i in range(400)]
+    rows = [(t + " you utter grobnak!" * 2 if i % 4 == 0 else t, float(i % 4 == 0)) for i, t in enumerate(texts)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, label double"))
+    assert model.trees is not None
+    docs = spark.createDataFrame([("you utter grobnak!", 7, "a", 1, 2.0), (None, 8, "b", 1, 2.0)], "text string, values int, probability string, `a b` int, score double")
+    found = model.score(docs).collect()
+    assert found[0].asDict().keys() == {"values", "probability", "a b", "score"}
+    assert [(r["values"], r["probability"], 0 <= r["score"] <= 1) for r in found] == [(7, "a", True), (8, "b", True)]
