@@ -139,6 +139,55 @@ def fit_kmeans(df: DataFrame, k: int = 7, seed: int = 1, max_iter: int = 20, tol
         folded.unpersist()
 
 
+def silhouette(df: DataFrame, centres: Sequence[Sequence[float]], features: str = "features") -> float:
+    """Mean over all rows of (b - a) / max(a, b), for squared distances and rows assigned to their nearest centre.
+
+    ``a`` is the mean distance to the other rows of the same centre, ``b`` the least mean
+    distance to the rows of another one.  A row counts as 0 where one of them
+    does not exist or both are 0, and a table without rows gives 0.  ``df`` has a
+    ``weight``: the rows that a row stands for.
+
+    The mean distance to a cluster's rows follows from its mean and its spread
+    around it, so no pairs of rows are formed.  Sums are taken relative to the
+    centres, which keeps them small.
+    """
+    dim = len(centres[0]) if centres else 0
+    assigned = assign(df, centres, features, with_distance=True, compact=True)
+    w = F.col("weight")
+    literal = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    moved = F.zip_with(features, F.get(literal, F.col("cluster")), lambda x, c: x - c)
+    found = assigned.withColumn("moved", moved).groupBy("cluster").agg(
+        F.sum(w).alias("n"), F.sum(F.col("distance") * w).alias("far"), *[F.sum(F.get("moved", F.lit(i)) * w).alias(f"s{i}") for i in range(dim)]
+    ).collect()  # one row a cluster
+    if len(found) < 2:
+        return 0.0
+    means, spread, size = [], [], {}
+    for r in found:
+        shift = [r[f"s{i}"] / r["n"] for i in range(dim)]
+        means.append([c + s for c, s in zip(centres[r["cluster"]], shift, strict=True)])
+        spread.append(max(0.0, r["far"] / r["n"] - sum(s * s for s in shift)))
+        size[r["cluster"]] = r["n"]
+    clusters = F.array(*[
+        F.struct(F.lit(r["cluster"]).alias("c"), F.array(*map(F.lit, m)).alias("mean"), F.lit(s).alias("spread"))
+        for r, m, s in zip(found, means, spread, strict=True)
+    ])
+
+    def apart(c):
+        squares = F.zip_with(features, c["mean"], lambda x, y: (x - y) * (x - y))
+        return F.struct((c["c"] == F.col("cluster")).alias("own"), (F.aggregate(squares, F.lit(0.0), lambda t, x: t + x) + c["spread"]).alias("mean"))
+
+    n = F.get(F.array(*[F.lit(size.get(i, 0)) for i in range(len(centres))]), F.col("cluster"))
+    rows = assigned.select("weight", n.alias("n"), F.transform(clusters, apart).alias("apart"))
+    rows = rows.select(
+        "weight",
+        # the mean over all rows of its cluster includes the row itself, at distance 0
+        F.expr("filter(apart, x -> x.own)[0].mean * n / nullif(n - 1, 0)").alias("a"),
+        F.expr("array_min(transform(filter(apart, x -> not x.own), x -> x.mean))").alias("b"),
+    )
+    value = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.when(F.col("a").isNotNull(), F.greatest("a", "b"))), F.lit(0.0))
+    return rows.agg(F.sum(value * w) / F.sum(w)).first()[0]
+
+
 def model_centres(model: KMeansModel) -> Centres:
     return [list(map(float, c)) for c in model.clusterCenters()]
 

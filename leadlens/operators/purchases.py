@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.operators.order import running_totals, with_next
+from leadlens.session import saved
+
 
 def items_by_segment(buyers: DataFrame, items: DataFrame) -> DataFrame:
     """``(lead_cluster, item, buyers)``: how many buyers of a segment bought an item at least once.
@@ -55,3 +58,65 @@ def offer_recall(counts: DataFrame, buyers: DataFrame, offers: DataFrame) -> Dat
     return segments.join(found, "lead_cluster").select(
         "lead_cluster", "buyers", F.col("offered").cast("long").alias("offered"), "bought", "hits", F.try_divide("hits", "bought").alias("recall")
     )
+
+
+def top_offers(leads: DataFrame, counts: DataFrame, bought: DataFrame, most: int = 10) -> DataFrame:
+    """``(customer_id, position, item, buyers)``: the items that most buyers in a lead's segments bought, best first.
+
+    ``leads`` has ``customer_id`` and ``lead_cluster``, one row or more a lead;
+    ``counts`` is as from :func:`items_by_segment`; ``bought`` has a row per sale.
+    Items that a lead bought are left out, ties go to the smaller item, and null
+    ids take no part.
+
+    Items are ranked once per distinct set of segments.  A lead who bought n
+    items finds its offers among the first n + ``most`` of its set, so no lead
+    is paired with a whole catalogue.
+    """
+    owned = saved(bought.where("customer_id is not null").select("customer_id", "item").distinct(), "owned-items")
+    sets = leads.where("customer_id is not null").groupBy("customer_id").agg(F.array_sort(F.collect_set("lead_cluster")).alias("segments"))
+    sets = sets.join(owned.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id", "left")
+    sets = saved(sets, "lead-segments")
+    members = sets.select("segments").distinct().select("segments", F.explode("segments").alias("lead_cluster"))
+    scores = members.join(counts, "lead_cluster").groupBy("segments", "item").agg(F.sum("buyers").alias("buyers"))
+    ranked = running_totals(scores.withColumn("n", F.lit(1)), "segments", [F.desc("buyers"), F.col("item")], ["n"])
+    ranked = saved(ranked.select("segments", F.col("n_upto").alias("position"), "item", "buyers"), "ranked-items")
+
+    # at most ``most`` rows for each set of segments
+    best = F.broadcast(ranked.where(F.col("position") <= most))
+    fresh = sets.where("owned is null").join(best, "segments").select("customer_id", F.col("position").cast("int").alias("position"), "item", "buyers")
+
+    reach = F.explode(F.sequence(F.lit(1).cast("long"), F.col("owned") + most)).alias("position")
+    found = sets.where("owned is not null").select("customer_id", "segments", reach).join(ranked, ["segments", "position"])
+    both = found.select("customer_id", "item", "position", "buyers").union(
+        owned.select("customer_id", "item", F.lit(None), F.lit(None))
+    )
+    # grouping matches items with null parts, which a join would not
+    new = both.groupBy("customer_id", "item").agg(
+        F.max("position").alias("rank"), F.max("buyers").alias("buyers"), F.count_if(F.col("position").isNull()).alias("owned")
+    ).where("owned = 0")
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
+    return fresh.union(new.select("customer_id", position.alias("position"), "item", "buyers").where(F.col("position") <= most))
+
+
+def next_purchases(purchases: DataFrame) -> DataFrame:
+    """How often one car directly follows another among a customer's purchases.
+
+    ``purchases`` has ``customer_id`` and ``number``, which orders a customer's
+    purchases, then ``model`` and ``colour``; repeated rows count once and rows
+    without id or number not at all.  ``share`` is the share of the customers who
+    bought anything after the first car.  A customer with very many purchases is
+    worked on in several ranges.
+    """
+    rows = purchases.where("customer_id is not null and number is not null").select("customer_id", "number", "model", "colour").distinct()
+    pairs = with_next(rows).where("next.customer_id = customer_id").groupBy(
+        "customer_id", "model", "colour", F.col("next.model").alias("next_model"), F.col("next.colour").alias("next_colour")
+    ).agg(F.count("*").alias("times"))
+    pairs = saved(pairs, "next-purchases")
+    went_on = pairs.select("customer_id", "model", "colour").distinct().groupBy(
+        F.col("model").alias("from_model"), F.col("colour").alias("from_colour")
+    ).agg(F.count("*").alias("everyone"))
+    found = pairs.groupBy("model", "colour", "next_model", "next_colour").agg(F.sum("times").alias("times"), F.count("*").alias("customers"))
+    same = F.col("model").eqNullSafe(F.col("from_model")) & F.col("colour").eqNullSafe(F.col("from_colour"))
+    return found.join(went_on, same).select(
+        "model", "colour", "next_model", "next_colour", "times", "customers", (F.col("customers") / F.col("everyone")).alias("share")
+    )

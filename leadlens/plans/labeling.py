@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlens.operators import labeling
+from leadlens.functions.cells import parse_numbers
+from leadlens.operators import labeling, profiles
+from leadlens.operators.features import decode_columns
 from leadlens.operators.sampling import split
 from leadlens.plans import inputs
-from leadlens.plans.sqlparts import LEAD_COLUMNS, with_base
+from leadlens.plans.sqlparts import LEAD_COLUMNS, decode_sql, with_base
+from leadlens.specs import LEADS
 
 
 def lead_sales_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +54,14 @@ def sales_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.sales_split(spark, folder)
 
 
+def conversion_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, buyers and conversion rate for each combination of the five lead categories, with all subtotals."""
+    codes = parse_numbers({c: F.col(c) if c in LEADS.categories else F.lit("0") for c in LEADS.features})
+    labels = [c for c, name in zip(decode_columns(codes, LEADS), LEADS.features) if name in LEADS.categories]
+    rows = inputs.old_leads(spark, folder).select("customer_id", *labels)
+    return profiles.conversion_cube(rows, labeling.sales_per_customer(inputs.sales(spark, folder)), LEADS.categories)
+
+
 # DuckDB SQL stating what each job returns.
 LEAD_SALES_JOIN_SQL = with_base(
     "SELECT l.*, s.sale_ref, s.model, s.colour, s.trim_level, s.engine_litres, s.price_band, s.extras_count "
@@ -68,3 +80,12 @@ TRAIN_TEST_SPLIT_SQL = with_base(
     " % 100 < 80) AS is_train FROM lf"
 )
 SALES_TRAIN_TEST_SPLIT_SQL = with_base("SELECT customer_id, sale_ref, features, is_train FROM sf")
+_LABELS = ", ".join(LEADS.categories)
+CONVERSION_BY_PROFILE_SQL = with_base(
+    "SELECT " + ", ".join(f"CASE WHEN GROUPING({c}) = 1 THEN 'all' ELSE {c} END AS {c}" for c in LEADS.categories)
+    + ", COUNT(DISTINCT customer_id) AS customers, COUNT(DISTINCT customer_id) FILTER (bought) AS buyers, "
+    "COUNT(DISTINCT customer_id) FILTER (bought) / COUNT(DISTINCT customer_id) AS rate FROM (SELECT customer_id, "
+    + ", ".join(decode_sql(f"CAST({c} AS DOUBLE)", LEADS.decoders[c]) + f" AS {c}" for c in LEADS.categories)
+    + ", customer_id IN (SELECT customer_id FROM cs WHERE customer_id IS NOT NULL) AS bought FROM cl WHERE customer_id IS NOT NULL) "
+    f"GROUP BY CUBE ({_LABELS})"
+)

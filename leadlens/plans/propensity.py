@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens import sources
 from leadlens.functions.hashing import is_train, split_bucket
-from leadlens.operators import ingest, metrics, propensity
+from leadlens.operators import calibration, importance, ingest, metrics, propensity
 from leadlens.plans import evaluation, inputs
 from leadlens.session import run_folder, saved
 from leadlens.specs import LEADS, SALES
@@ -138,3 +138,22 @@ def propensity_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
         scored = propensity.score(model, test).select(F.col("probability").alias("score"), "label", "weight")
         reports.append(rows.select(F.lit(name).alias("model"), "train_rows").join(F.broadcast(evaluation.evaluate(scored))))  # one row each
     return reports[0].union(reports[1])
+
+
+def _customer_scores(spark: SparkSession, folder: str, rows: DataFrame, *more) -> DataFrame:
+    """``customer_id`` and ``score``, the greatest probability that the model gives any of a customer's rows."""
+    scored = propensity.score(fit_model(spark, folder), rows.where("customer_id is not null"))
+    return scored.groupBy("customer_id").agg(F.max("probability").alias("score"), *more)
+
+
+def expected_buyers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many new leads will buy: the model's scores turned into rates seen on hold-out customers, then added up."""
+    test = inputs.labeled_weighted_features(spark, folder).where("not is_train")
+    tested = saved(_customer_scores(spark, folder, test, F.max("label").alias("bought")), "tested-customers")
+    return calibration.expected_buyers(tested, _customer_scores(spark, folder, inputs.new_lead_features(spark, folder)))
+
+
+def propensity_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What drives the model: how much worse it ranks the hold-out rows when one feature is scrambled."""
+    test = inputs.labeled_weighted_features(spark, folder).where("not is_train")
+    return importance.scramble_losses(fit_model(spark, folder), test, LEADS.features, inputs.SEED)

@@ -156,6 +156,32 @@ def sales_segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SEGMENT_COUNTS = tuple(range(2, 13))
+SEGMENT_COUNT_SCHEMA = "k int, centers array<array<double>>, cost double, silhouette double, chosen boolean"
+
+
+def segment_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the number of buyer segments: k, centers, cost, silhouette and chosen for each k from 2 to 12.
+
+    The silhouette is that of held-out buyers; the greatest one is chosen (ties:
+    the smaller k), and its model is saved.
+    """
+    rows = inputs.converted_features(spark, folder)
+    train = _folded(spark, rows.where("is_train"), "weight", "lead-vectors")
+    test = _folded(spark, rows.where("not is_train"), "weight", "tested-lead-vectors")
+    if train.isEmpty():
+        return spark.createDataFrame([], SEGMENT_COUNT_SCHEMA)
+    models, found = {}, []
+    for k in SEGMENT_COUNTS:
+        models[k] = clustering.fit_kmeans(train, k=k, seed=inputs.SEED, weight="weight")
+        centres = clustering.model_centres(models[k])
+        cost = clustering.cost(train, centres, weight="weight").first()["cost"]
+        found.append((k, centres, cost, clustering.silhouette(test, centres)))
+    best = max(found, key=lambda row: (row[3], -row[0]))[0]
+    models[best].write().save(f"{run_folder(spark, 'segment-count')}/model")
+    return spark.createDataFrame([(*row, row[0] == best) for row in found], SEGMENT_COUNT_SCHEMA)
+
+
 # DuckDB SQL stating what the fixed-centre jobs return.
 CLUSTER_WSSSE_SQL = with_base(
     "SELECT COALESCE(SUM(d), 0.0) AS cost FROM (SELECT f.sale_ref, "
