@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import components
-from leadlens.llm.tables import saved, small_batches, table
+from leadlens.llm.tables import join_counted, saved, small_batches, table
 from leadlens.llm.words import gram_codes, mix, slices, word_codes
 
 BLOCK = 1 << 20
@@ -280,8 +280,9 @@ def similar_groups(
 def _groups(docs: DataFrame, k: int, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
     """Set sizes of all documents, and ``id``, ``component`` of the linked ones; both computed and saved."""
     sizes = saved(docs.mapInArrow(partial(_set_sizes, k=k), "id long, n long, one long, two long"), "set-sizes")
-    copies = sizes.where("n > 0").groupBy("one", "two", "n").agg(F.min("id").alias("kept"))
-    copies = saved(sizes.where("n > 0").join(copies, ["one", "two", "n"]).select("id", "n", "kept"), "set-copies")
+    full = sizes.where("n > 0")
+    copies = full.groupBy("one", "two", "n").agg(F.min("id").alias("kept"), F.count("*").alias("many"))
+    copies = saved(join_counted(full, copies, ["one", "two", "n"], full.count()).select("id", "n", "kept"), "set-copies")
 
     keys = docs.mapInArrow(partial(_part_rows, k=k, percent=percent), "key long, node long")
     hub = F.expr("first(node) over (partition by key order by node rows between unbounded preceding and current row)")
@@ -290,10 +291,10 @@ def _groups(docs: DataFrame, k: int, percent: int, block: int) -> tuple[DataFram
     near = saved(near.join(copies.where("id = kept").select("id", "n"), "id"), "set-groups")
 
     # sets of the lower class alone were met under their own class already
-    weight = near.groupBy("component").agg(F.sum("n").alias("weight"), F.count("*").alias("sets"), F.min("up").alias("up"))
-    weight = weight.where("sets > 1 and up = 0").select("component", F.ceil(F.col("weight") / block).alias("blocks"))
+    weight = near.groupBy("component").agg(F.sum("n").alias("weight"), F.count("*").alias("many"), F.min("up").alias("up"))
+    weight = weight.where("many > 1 and up = 0").select("component", F.ceil(F.col("weight") / block).alias("blocks"), "many")
     side = F.pmod(F.xxhash64("id"), "blocks")
-    tasks = near.join(weight, "component").select("id", "component", side.alias("side"), "blocks")
+    tasks = join_counted(near, weight, ["component"], near.count()).select("id", "component", side.alias("side"), "blocks")
     tasks = tasks.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     # two blocks meet in one task, which compares across; each block also has a task of its own
     tasks = tasks.select(

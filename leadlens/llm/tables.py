@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.session import run_folder
 
@@ -26,6 +27,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_counted(rows: DataFrame, few: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``few``, which has one row per key, without a task for a very frequent key.
+
+    ``few`` also has ``many``, the number of rows with its key, out of ``total``.
+    Keys with more than a thousandth of all rows are at most a thousand: they
+    are broadcast, so their rows stay where they are.  All others are shuffled.
+    """
+    hot = F.broadcast(few.where(F.col("many") * 1000 > total).drop("many"))
+    others = few.where(F.col("many") * 1000 <= total).drop("many")
+    return rows.join(hot, keys).unionByName(rows.join(hot.select(*keys), keys, "left_anti").join(others, keys))
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Within this block, Spark hands texts to Python this many rows at a time.

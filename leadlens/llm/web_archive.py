@@ -5,10 +5,11 @@ of the one-line header before each record; the last field declares the record's
 length.  The converter reads records by these lengths and writes WARC records
 with what ARC lacks: record identifiers, types, ISO timestamps and payload
 digests.  Of records with equal payloads one keeps the payload, and the others
-become revisits of it.
+become revisits of it.  A capture that is given twice gives two records, each
+with an identifier of its own.
 
 Archives are written by Spark's text writer, whose line separator is the two
-line ends that close a WARC record, and read back as whole files.
+line ends that close a WARC record, and read back one record at a time.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.llm.tables import join_counted, saved
+
 #: Header fields after the URL, by ARC version.
 FIELDS = {
     1: ("ip", "date", "content_type", "length"),
@@ -32,8 +37,8 @@ FIELDS = {
 }
 #: Payloads below this size are stored each time.
 REVISIT_BYTES = 1000
-#: Records in one archive file, at most.
-FILE_RECORDS = 5000
+#: Bytes of records in one archive file before compression, about.
+FILE_BYTES = 256 << 20
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PARSED = "record_id string, uri string, ip string, date string, http binary, payload binary, length long, digest string"
@@ -83,9 +88,8 @@ def _arc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for header, content in parse_arc(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                 http, gap, payload = content.partition(b"\r\n\r\n") if content[:5] == b"HTTP/" else (b"", b"", content)
                 digest = hashlib.sha1(payload).digest()
-                name = "\n".join((header["url"], header["date"], header["ip"], digest.hex(), http.hex()))
                 rows.append((
-                    str(uuid.uuid5(uuid.NAMESPACE_URL, name)), header["url"], header["ip"], timestamp(header["date"]),
+                    str(uuid.uuid4()), header["url"], header["ip"], timestamp(header["date"]),
                     http + gap, payload, len(payload), base64.b32encode(digest).decode(),
                 ))
                 held += len(content)
@@ -104,15 +108,22 @@ def convert_archives(archives: DataFrame, folder: str, order: Column | None = No
 
     Of records with equal payloads of ``revisit_bytes`` or more, the one with the
     largest ``order`` (an expression over ``uri``, ``date`` and ``http``, by
-    default the date) is the response.  Null contents hold no records.
+    default the date) is the response; ties go to the greater address.  Null
+    contents hold no records.
+
+    Equal payloads are found by their digests alone.  Payloads move once, dealt
+    out by record, so no task holds all copies of one.
     """
-    records = archives.select("content").mapInArrow(_arc_records, _PARSED)
-    rank = F.struct((F.col("date") if order is None else order).alias("order"), "record_id")
-    large = records.where(F.col("length") >= revisit_bytes)
-    first = large.groupBy("digest", "length").agg(F.max(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = first.select("digest", "length", F.col("first.record_id").alias("kept"))
-    records = records.join(first, ["digest", "length"], "left")
-    again = F.col("kept").isNotNull() & (F.col("kept") != F.col("record_id"))
+    # identifiers are drawn while parsing, so the parsed records are saved
+    records = saved(archives.select("content").mapInArrow(_arc_records, _PARSED), "parsed-archives")
+    rank = F.struct((F.col("date") if order is None else order).alias("order"), "uri", "record_id").alias("rank")
+    large = saved(records.where(F.col("length") >= revisit_bytes).select("record_id", "digest", "length", rank), "large-payloads")
+    first = large.groupBy("digest", "length").agg(F.max("rank").alias("first"), F.count("*").alias("many")).where("many > 1")
+    first = first.select("digest", "length", F.col("first.record_id").alias("kept"), "many")
+    revisits = join_counted(large, first, ["digest", "length"], large.count()).where("kept <> record_id").select("record_id", "kept")
+    count, size = records.agg(F.count("*"), F.sum(F.col("length") + F.octet_length("http"))).first()
+    records = records.join(revisits, "record_id", "left")
+    again = F.col("kept").isNotNull()
     plain = F.octet_length("http") == 0
     body = F.when(again, F.col("http")).otherwise(F.concat("http", "payload"))
 
@@ -133,37 +144,48 @@ def convert_archives(archives: DataFrame, folder: str, order: Column | None = No
         F.lit("\r\n"),
     )
     files = records.select(F.concat(F.encode(header, "UTF-8"), body).cast("string").alias("value"))
-    files.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    files.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option(
+        "maxRecordsPerFile", max(1, FILE_BYTES * count // max(1, size or 0))
+    ).text(folder)
 
 
-def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_warc(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (names in lower case) and content of each record of a WARC file."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        header = {name.lower(): value for name, _, value in (x.partition(": ") for x in lines)}
-        size = int(header["content-length"])
-        yield header, data[end + 4 : end + 4 + size]
-        at = end + 4 + size + 4
+    while line := file.readline():
+        if not line.strip():
+            continue  # closes the record before
+        header = {}
+        while (line := file.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").rstrip("\r\n").partition(": ")
+            header[name.lower()] = value
+        yield header, file.read(int(header["content-length"]))
 
 
 def _warc_records(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
+    columns = [(c.split()[0], _ARROW[c.split()[1]]) for c in _READ.split(", ")]
+    schema = pa.schema([*columns, ("payload", pa.binary())] if payloads else columns)
+
+    def packed(rows: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), schema.types)), schema=schema)
+
     for batch in batches:
         for data in batch["content"]:
             data = data.as_py()
-            rows = []
-            for header, content in parse_warc(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+            file = io.BytesIO(data)
+            rows, held = [], 0
+            for header, content in parse_warc(gzip.open(file) if data[:2] == b"\x1f\x8b" else file):
                 http, gap, payload = content.partition(b"\r\n\r\n") if "http" in header["content-type"] else (b"", b"", content)
                 again = header["warc-type"] == "revisit"
                 digest = base64.b32decode(header["warc-payload-digest"][5:]) if again else hashlib.sha1(payload).digest()
                 names = [header[n][10:-1] if n in header else None for n in ("warc-record-id", "warc-refers-to")]
                 row = [names[0], header["warc-type"], names[1], http + gap, None if again else len(payload), digest.hex()]
                 rows.append([*row, payload] if payloads else row)
+                held += 200 + len(http) + payloads * len(payload)
+                if held > 8 << 20:
+                    yield packed(rows)
+                    rows, held = [], 0
             if rows:
-                columns = [(c.split()[0], _ARROW[c.split()[1]]) for c in _READ.split(", ")]
-                schema = pa.schema([*columns, ("payload", pa.binary())] if payloads else columns)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), schema.types)), schema=schema)
+                yield packed(rows)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.components import components
 from leadlens.llm.set_join import _part_rows, linked, part_keys, similar_groups, size_classes
+from leadlens.llm.tables import join_counted
 
 
 def expected(rows, k, percent):
@@ -87,3 +88,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
+
+
+def test_join_of_frequent_and_rare_keys(spark):
+    rows = spark.createDataFrame([(0 if i % 3 else i, i) for i in range(6000)] + [(None, -1)], "k long, i long")
+    few = rows.groupBy("k").agg(F.min("i").alias("low"), F.count("*").alias("many"))
+    found = {tuple(r) for r in join_counted(rows, few, ["k"], rows.count()).select("i", "low").collect()}
+    assert found == {(i, 0 if i % 3 else i) for i in range(6000)}

@@ -88,6 +88,18 @@ def test_archives_round_trip(spark):
     assert bytes(found[b""]["payload"]) == b"no header" and found[b"5"]["length"] == 0
 
 
+def test_repeated_captures_and_very_frequent_payloads(spark):
+    file = arc(1, [("http://a/", b"HTTP/1.0 200 OK\r\n\r\n" + b"x" * 2000)])
+    other = arc(1, [("http://b/", b"HTTP/1.0 200 OK\r\n\r\n" + b"y" * 2000)])
+    folder = run_folder(spark, "test-archives") + "/warc"
+    convert_archives(spark.createDataFrame([(file,)] * 300 + [(other,)], "content binary"), folder)
+    found = read_archives(spark, folder).collect()
+    assert len({r["record_id"] for r in found}) == 301
+    responses = {r["record_id"]: r["digest"] for r in found if r["record_type"] == "response"}
+    assert len(responses) == 2
+    assert all(responses[r["refers_to"]] == r["digest"] for r in found if r["record_type"] == "revisit")
+
+
 def test_arc_lines():
     assert [h["url"] for h, _ in parse_arc(arc(1, [("http://a/ b c", b"x\ny")]) + b"broken line\nrest")] == ["http://a/ b c"]
     assert timestamp("20010203") == "2001-02-03T00:00:00Z" and timestamp("") == "1970-01-01T00:00:00Z"
