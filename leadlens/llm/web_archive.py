@@ -115,7 +115,7 @@ def convert_archives(archives: DataFrame, folder: str, order: Column | None = No
     out by record, so no task holds all copies of one.
     """
     # identifiers are drawn while parsing, so the parsed records are saved
-    records = saved(archives.select("content").mapInArrow(_arc_records, _PARSED), "parsed-archives")
+    records = saved(archives.select("content").mapInArrow(_arc_records, _PARSED), "parsed-archives", "zstd")
     rank = F.struct((F.col("date") if order is None else order).alias("order"), "uri", "record_id").alias("rank")
     large = saved(records.where(F.col("length") >= revisit_bytes).select("record_id", "digest", "length", rank), "large-payloads")
     first = large.groupBy("digest", "length").agg(F.max("rank").alias("first"), F.count("*").alias("many")).where("many > 1")
