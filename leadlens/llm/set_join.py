@@ -292,9 +292,9 @@ def _groups(docs: DataFrame, k: int, percent: int, block: int) -> tuple[DataFram
 
     # sets of the lower class alone were met under their own class already
     weight = near.groupBy("component").agg(F.sum("n").alias("weight"), F.count("*").alias("many"), F.min("up").alias("up"))
-    weight = weight.where("many > 1 and up = 0").select("component", F.ceil(F.col("weight") / block).alias("blocks"), "many")
+    weight = weight.select("component", F.ceil(F.col("weight") / block).alias("blocks"), "many", F.expr("many > 1 and up = 0").alias("new"))
     side = F.pmod(F.xxhash64("id"), "blocks")
-    tasks = join_counted(near, weight, ["component"], near.count()).select("id", "component", side.alias("side"), "blocks")
+    tasks = join_counted(near, weight, ["component"], near.count()).where("new").select("id", "component", side.alias("side"), "blocks")
     tasks = tasks.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     # two blocks meet in one task, which compares across; each block also has a task of its own
     tasks = tasks.select(

@@ -31,9 +31,11 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
 def join_counted(rows: DataFrame, few: DataFrame, keys: list[str], total: int) -> DataFrame:
     """Inner join of ``rows`` with ``few``, which has one row per key, without a task for a very frequent key.
 
-    ``few`` also has ``many``, the number of rows with its key, out of ``total``.
-    Keys with more than a thousandth of all rows are at most a thousand: they
-    are broadcast, so their rows stay where they are.  All others are shuffled.
+    ``few`` has to hold every frequent key, even one whose rows are not wanted
+    afterwards: rows of keys that it lacks are shuffled.  It also has ``many``,
+    the number of rows with its key, out of ``total``.  Keys with more than a
+    thousandth of all rows are at most a thousand: they are broadcast, so their
+    rows stay where they are.  All others are shuffled.
     """
     hot = F.broadcast(few.where(F.col("many") * 1000 > total).drop("many"))
     others = few.where(F.col("many") * 1000 <= total).drop("many")
