@@ -93,8 +93,9 @@ def holdout_evaluation_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _explicit_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Score and label of every labelled row; saved, as the cuts and the counts each read them."""
     rows = inputs.labeled_features(spark, folder)
-    return rows.select(inputs.baseline_score().alias("score"), "label")
+    return saved(rows.select(inputs.baseline_score().alias("score"), "label"), "scores")
 
 
 def approx_area_under_roc(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from leadlens.operators import metrics
+from leadlens.plans import evaluation
 
 HAND = [(1.0, 1.0)] * 3 + [(1.0, 0.0)] + [(0.0, 1.0)] * 2 + [(0.0, 0.0)] * 4
 
@@ -92,3 +93,10 @@ def test_approx_areas_within_bound(spark):
     for curve, exact in (("roc", metrics.area_under_roc(conf)), ("pr", metrics.area_under_pr(conf))):
         approx = metrics.approx_area(df, curve, bins=200).first()["area"]
         assert approx == pytest.approx(exact.first()["area"], abs=0.005)
+
+
+def test_approximate_jobs_are_close_to_the_exact_ones(spark, small):
+    for approximate, exact in (
+        (evaluation.approx_area_under_roc, evaluation.area_under_roc), (evaluation.approx_area_under_pr, evaluation.area_under_pr)
+    ):
+        assert abs(approximate(spark, small).first()["area"] - exact(spark, small).first()["area"]) < 0.005
