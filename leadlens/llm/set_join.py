@@ -5,8 +5,10 @@ of at least ``percent`` / 100.  No pair list of a large group is ever built:
 
 1. *Deal out.*  Linked sets differ in few elements.  The hash range is cut
    into more parts than that, so linked sets agree exactly in some part, and
-   documents that agree in a part come together (``part_keys``).  Parts hold
-   several n-grams each, so a shared passage alone brings nobody together.
+   documents that agree in a part meet (``part_keys``).  Common passages make
+   documents meet that are far from linked, ever more of them as the corpus
+   grows.  So only those come together whose marks, a few bits for each n-gram,
+   allow a link between them or with a set very close to them (``_close``).
 2. *Join.*  Each group of such documents is joined by its inverted lists
    (``linked``): lists are ordered by set size and position, and whole blocks
    that cannot reach the required overlap are skipped.  A set that is linked to
@@ -35,6 +37,8 @@ from leadlens.llm.tables import join_counted, saved, small_batches, table
 from leadlens.llm.words import gram_codes, mix, slices, word_codes
 
 BLOCK = 1 << 20
+#: Sets far from one another that each set of a group is compared with by its marks.
+MOST_LEADERS = 4096
 
 
 def text_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -71,7 +75,7 @@ def part_keys(found: np.ndarray, percent: int, classes: np.ndarray) -> tuple[np.
     np.cumsum(mix(found + np.uint64(1)), out=sums[1:])
     keys, upper = [], []
     for up in (0, 1):
-        apart = 2 * (100 - percent) * int(classes[own + up + 1] - 1) // (100 + percent)
+        apart = most_apart(own + up, percent, classes)
         spare = apart // 5 + 2
         parts = apart + 1 + spare
         place = np.arange(parts, dtype=np.uint64)
@@ -93,54 +97,128 @@ def part_keys(found: np.ndarray, percent: int, classes: np.ndarray) -> tuple[np.
     return np.concatenate(keys), np.concatenate(upper)
 
 
+def marks(found: np.ndarray) -> np.ndarray:
+    """For each value of the hashes' last bits, whether an odd number of the set's hashes has it.
+
+    The marks of two sets differ in at most as many bits as the sets in elements.
+    There are two to four bits for an element.
+    """
+    bits = 64 << max((len(found) - 1).bit_length() - 5, 0)
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def class_marks(mark: np.ndarray, level: int, classes: np.ndarray) -> np.ndarray:
+    """Marks folded to the width that all sets have which meet under a class."""
+    width = 1 << max((int(classes[max(level - 1, 0)]) - 1).bit_length() - 5, 0)
+    return np.bitwise_xor.reduce(mark.reshape(-1, width), axis=0) if len(mark) > width else mark
+
+
+def most_apart(level: int, percent: int, classes: np.ndarray) -> int:
+    """In how many elements two linked sets that meet under a class can differ."""
+    return 2 * (100 - percent) * int(classes[level + 1] - 1) // (100 + percent)
+
+
 def _set_sizes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [
-            (len(s), int(mix(s).sum()), int(mix(s ^ np.uint64(0x5DEECE66D)).sum())) for s in text_sets(batch["text"], k)
-        ]
+        found, bits = [], []
+        for s in text_sets(batch["text"], k):
+            found.append((len(s), int(mix(s).sum()), int(mix(s ^ np.uint64(0x5DEECE66D)).sum())))
+            bits.append(marks(s).tobytes() if len(s) else None)
         n, one, two = np.array(found, np.uint64).reshape(-1, 3).T
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(n.astype(np.int64)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64))],
-            ["id", "n", "one", "two"],
+            [batch["id"], pa.array(n.astype(np.int64)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(bits, pa.binary())],
+            ["id", "n", "one", "two", "marks"],
         )
 
 
 def _part_rows(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
     classes = size_classes(percent, 1 << 40)
     for batch in batches:
-        keys, nodes, held = [], [], 0
+        keys, nodes, known, held = [], [], {}, 0
         for i, found in zip(batch["id"].to_pylist(), text_sets(batch["text"], k), strict=True):
             if len(found):
                 key, up = part_keys(found, percent, classes)
                 keys.append(key)
                 nodes.append(2 * i + up)
+                own = int(np.searchsorted(classes, len(found), side="right")) - 1
+                known[i] = own, marks(found)
                 held += len(key)
             if held > 1 << 17:
-                yield _key_batch(keys, nodes)
-                keys, nodes, held = [], [], 0
+                yield _key_batch(keys, nodes, known, percent, classes)
+                keys, nodes, known, held = [], [], {}, 0
         if held:
-            yield _key_batch(keys, nodes)
+            yield _key_batch(keys, nodes, known, percent, classes)
 
 
-def _key_batch(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-    """Each key once, with its smallest node; the key's other nodes meet that one under a key of the pair's own.
+def _key_batch(
+    keys: list[np.ndarray], nodes: list[np.ndarray], known: dict[int, tuple[int, np.ndarray]], percent: int, classes: np.ndarray
+) -> pa.RecordBatch:
+    """The nodes of each key, without those very close to its smallest one; these meet that one under a key of the pair's own.
 
-    All nodes that shared a key stay connected, and a key that very many
-    documents have sends one row from here instead of one for each of them.
+    So a key that very many near copies have sends few rows from here instead of
+    one for each of them.
     """
     key, node = np.concatenate(keys), np.concatenate(nodes)
     by = np.lexsort((node, key))
     key, node = key[by], node[by]
     new = np.r_[True, key[1:] != key[:-1]]
     hub = node[new][np.cumsum(new) - 1]
-    apart = hub != node
-    hub, other = np.unique(np.stack([hub[apart], node[apart]]), axis=1)
+    apart = np.flatnonzero(hub != node)
+    (hub, other), pair = np.unique(np.stack([hub[apart], node[apart]]), axis=1, return_inverse=True)
+    close = np.zeros(len(hub), np.bool_)
+    for at, (x, y) in enumerate(zip(hub.tolist(), other.tolist(), strict=True)):
+        level = known[x >> 1][0] + (x & 1)
+        one, two = (class_marks(known[z >> 1][1], level, classes) for z in (x, y))
+        close[at] = len(one) == len(two) and np.bitwise_count(one ^ two).sum() <= most_apart(level, percent, classes) // 8
+    stay = np.ones(len(key), np.bool_)
+    stay[apart[close[pair.ravel()]]] = False
+    hub, other = hub[close], other[close]
     pair = mix(mix(hub.view(np.uint64)) + other.view(np.uint64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.r_[key[new], pair, pair].view(np.int64)), pa.array(np.r_[node[new], hub, other])], ["key", "node"]
+        [pa.array(np.r_[key[stay], pair, pair].view(np.int64)), pa.array(np.r_[node[stay], hub, other])], ["key", "node"]
     )
 
 
+def _close(batches: Iterator[pa.RecordBatch], percent: int, most: int = MOST_LEADERS) -> Iterator[pa.RecordBatch]:
+    """Edges that connect all linked sets of each group of sets that met; the rows of a group follow one another.
+
+    A set is compared with the group's leaders and becomes one if none is very
+    close.  Of two linked sets, the first is a leader or very close to one, which
+    the second then cannot be far from.  Sets that stand for others, very close to
+    them, are allowed for.  A group with more than ``most`` leaders stays together.
+    """
+    classes = size_classes(percent, 1 << 40)
+    last, full = None, False
+    for batch in batches:
+        edges = []
+        columns = (batch[c].to_pylist() for c in ("hub", "node", "n", "marks"))
+        for hub, node, n, bits in zip(*columns, strict=True):
+            if hub != last:
+                last, full, leaders = hub, False, []
+                level = int(np.searchsorted(classes, n, side="right")) - 1 + (node & 1)
+                apart = most_apart(level, percent, classes)
+            mark = class_marks(np.frombuffer(bits, np.uint64), level, classes)
+            if not leaders:
+                leaders, held = [node], mark[None].copy()
+                continue
+            if full or len(mark) != held.shape[1]:
+                edges.append((leaders[0], node))
+                continue
+            gap = np.bitwise_count(held[: len(leaders)] ^ mark).sum(axis=1)
+            edges.extend((leaders[at], node) for at in np.flatnonzero(gap <= apart + 2 * (apart // 8) + apart // 4).tolist())
+            if gap.min() > apart // 4:
+                if len(leaders) == len(held):
+                    held = np.concatenate([held, np.zeros_like(held)])
+                held[len(leaders)] = mark
+                leaders.append(node)
+                if len(leaders) > most:
+                    full = True
+                    edges.extend((leaders[0], other) for other in leaders[1:])
+        a, b = np.array(edges, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
 def linked(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links (as index pairs) that connect all sets of a group which links connect.
 
@@ -279,14 +357,18 @@ def similar_groups(
 
 def _groups(docs: DataFrame, k: int, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
     """Set sizes of all documents, and ``id``, ``component`` of the linked ones; both computed and saved."""
-    sizes = saved(docs.mapInArrow(partial(_set_sizes, k=k), "id long, n long, one long, two long"), "set-sizes")
-    full = sizes.where("n > 0")
+    sizes = saved(docs.mapInArrow(partial(_set_sizes, k=k), "id long, n long, one long, two long, marks binary"), "set-sizes")
+    full = sizes.where("n > 0").select("id", "n", "one", "two")
     copies = full.groupBy("one", "two", "n").agg(F.min("id").alias("kept"), F.count("*").alias("many"))
     copies = saved(join_counted(full, copies, ["one", "two", "n"], full.count()).select("id", "n", "kept"), "set-copies")
 
     keys = docs.mapInArrow(partial(_part_rows, k=k, percent=percent), "key long, node long")
     hub = F.expr("first(node) over (partition by key order by node rows between unbounded preceding and current row)")
-    meets = keys.withColumn("hub", hub).where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    meets = saved(keys.withColumn("hub", hub).where("node <> hub").select("hub", "node").distinct(), "set-meetings")
+    meets = meets.union(meets.select("hub", F.col("hub").alias("node")).distinct()).withColumn("id", F.expr("shiftright(node, 1)"))
+    # merged at every size, as the marks grow with the documents; the hub has the smallest node and comes first
+    meets = meets.join(sizes.select("id", "n", "marks").hint("merge"), "id").repartition("hub").sortWithinPartitions("hub", "node")
+    meets = meets.select("hub", "node", "n", "marks").mapInArrow(partial(_close, percent=percent), "a long, b long")
     near = components(meets).select(F.expr("shiftright(node, 1)").alias("id"), (F.col("node") % 2).alias("up"), "component")
     near = saved(near.join(copies.where("id = kept").select("id", "n"), "id"), "set-groups")
 

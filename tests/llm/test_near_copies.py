@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import components
-from leadlens.llm.set_join import _part_rows, linked, part_keys, similar_groups, size_classes
+from leadlens.llm.set_join import _close, _part_rows, linked, marks, part_keys, similar_groups, size_classes
 from leadlens.llm.tables import join_counted
 
 
@@ -77,6 +77,19 @@ def test_common_keys_leave_a_task_once(prose):
     assert {(0, 2 * i) for i in range(1, 200)} <= set(met.itertuples(index=False, name=None))
 
 
+@pytest.mark.parametrize("most", [1, 4096])
+def test_sets_that_met_come_together_only_if_they_can_be_linked(most):
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 1 << 63, 100).astype(np.uint64)
+    first, second, third = (np.r_[passage, rng.integers(0, 1 << 63, 200).astype(np.uint64)] for _ in range(3))
+    second_changed = np.r_[second[30:], rng.integers(0, 1 << 63, 30).astype(np.uint64)]
+    sets = [first, second, third, second_changed]
+    rows = [{"hub": 0, "node": 2 * i, "n": len(s), "marks": marks(np.sort(s)).tobytes()} for i, s in enumerate(sets)]
+    batches = [pa.RecordBatch.from_pylist(rows[:2]), pa.RecordBatch.from_pylist(rows[2:])]  # a group may span batches
+    edges = {tuple(e.values()) for e in pa.Table.from_batches(_close(iter(batches), 80, most)).to_pylist()}
+    assert edges == ({(2, 6)} if most > 1 else {(0, 2), (0, 4), (0, 6)})
+
+
 def test_links_connect_what_is_similar():
     base = np.arange(100, dtype=np.uint64)
     sets = [base, np.r_[base[8:], np.uint64(500)], np.r_[base[16:], np.uint64(600)], base + np.uint64(1000)]
