@@ -51,6 +51,12 @@ def test_unconverted_equals_subtract(spark):
     assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def test_customers_are_not_broadcast(spark):
+    weighted = labeling.labeled_weighted(leads(spark, ["a", "b", None]), sales(spark, ["a", "a", "z", None]))
+    assert len(weighted.collect()) == 3
+    assert "Broadcast" not in weighted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_conversion_counts(spark):
     lead_df = leads(spark, ["a", "b", "c", "c", None])
     sale_df = sales(spark, ["a", "a", "z", None])
