@@ -187,6 +187,8 @@ def _close(batches: Iterator[pa.RecordBatch], percent: int, most: int = MOST_LEA
     close.  Of two linked sets, the first is a leader or very close to one, which
     the second then cannot be far from.  Sets that stand for others, very close to
     them, are allowed for.  A group with more than ``most`` leaders stays together.
+    Leaders that edges connect already get one edge between them to a further set,
+    so a group never has more edges than sets.
     """
     classes = size_classes(percent, 1 << 40)
     last, full = None, False
@@ -200,17 +202,22 @@ def _close(batches: Iterator[pa.RecordBatch], percent: int, most: int = MOST_LEA
                 apart = most_apart(level, percent, classes)
             mark = class_marks(np.frombuffer(bits, np.uint64), level, classes)
             if not leaders:
-                leaders, held = [node], mark[None].copy()
+                leaders, held, root = [node], mark[None].copy(), np.zeros(1, np.int64)
                 continue
             if full or len(mark) != held.shape[1]:
                 edges.append((leaders[0], node))
                 continue
             gap = np.bitwise_count(held[: len(leaders)] ^ mark).sum(axis=1)
-            edges.extend((leaders[at], node) for at in np.flatnonzero(gap <= apart + 2 * (apart // 8) + apart // 4).tolist())
+            near = np.flatnonzero(gap <= apart + 2 * (apart // 8) + apart // 4)
+            joined, first = np.unique(root[near], return_index=True)
+            edges.extend((leaders[at], node) for at in near[first].tolist())
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
             if gap.min() > apart // 4:
                 if len(leaders) == len(held):
                     held = np.concatenate([held, np.zeros_like(held)])
                 held[len(leaders)] = mark
+                root = np.append(root, joined[0] if len(joined) else len(leaders))
                 leaders.append(node)
                 if len(leaders) > most:
                     full = True

@@ -90,6 +90,16 @@ def test_sets_that_met_come_together_only_if_they_can_be_linked(most):
     assert edges == ({(2, 6)} if most > 1 else {(0, 2), (0, 4), (0, 6)})
 
 
+def test_a_group_of_near_copies_has_fewer_edges_than_sets():
+    rng = np.random.default_rng(4)
+    common = rng.integers(0, 1 << 63, 280).astype(np.uint64)
+    sets = [np.r_[common, rng.integers(0, 1 << 63, 20).astype(np.uint64)] for _ in range(100)]
+    rows = [{"hub": 0, "node": 2 * i, "n": len(s), "marks": marks(np.sort(s)).tobytes()} for i, s in enumerate(sets)]
+    edges = pa.Table.from_batches(_close(iter([pa.RecordBatch.from_pylist(rows)]), 80)).to_pylist()
+    assert len(edges) == 99
+    assert {e["b"] for e in edges} == {2 * i for i in range(1, 100)}
+
+
 def test_links_connect_what_is_similar():
     base = np.arange(100, dtype=np.uint64)
     sets = [base, np.r_[base[8:], np.uint64(500)], np.r_[base[16:], np.uint64(600)], base + np.uint64(1000)]
