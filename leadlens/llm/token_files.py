@@ -10,7 +10,9 @@ what stands before it: eight ids fill whole bytes at any width.
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -49,30 +51,39 @@ def unpack(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(full, axis=1, bitorder="little").view("<u4").ravel()
 
 
-class WordEncoder:
-    """Encodes texts for a tokenizer that drops white space: every word once, then from memory."""
+class WordEncoder(dict):
+    """The ids of words as bytes, for a tokenizer that drops white space: every word is encoded once, then remembered.
+
+    Marks at the end of a word are looked up apart from it where the tokenizer parts them too.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        cut = self.tokenizer.pre_tokenizer
+        ends = {token.content[-1:] for token in self.tokenizer.get_added_tokens_decoder().values()}
+        #: Marks that never share a token with a letter before them.
+        self.marks = "".join(m for m in string.punctuation if cut and m not in ends and len(cut.pre_tokenize_str(f"a{m}")) == 2)
+        self[""] = b""
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(self.marks)
+        if stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
+            if len(self) > MOST_WORDS:
+                self.clear()
+                self[""] = b""
             words = (text or "").replace("\n", " ").split(" ")
-            known = self.known
-            try:
-                data = b"".join(map(known.__getitem__, words))
-            except KeyError:
-                if len(known) > MOST_WORDS:
-                    known = self.known = {"": b""}
-                new = list({w for w in words if w not in known})
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-                data = b"".join(map(known.__getitem__, words))
-            yield np.frombuffer(data, "<u4")
+            yield np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, bits: int) -> Iterator[pa.RecordBatch]:

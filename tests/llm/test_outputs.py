@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.mixing import fill_targets, mix_sources
 from leadlens.llm.neighbours import nearest
-from leadlens.llm.token_files import pack, token_digests, unpack, write_tokens
+from leadlens.llm.token_files import WordEncoder, pack, token_digests, unpack, write_tokens
 from leadlens.llm.web_archive import convert_archives, parse_arc, read_archives, timestamp
 from leadlens.session import run_folder
 
@@ -114,6 +114,18 @@ def test_packed_ids_are_found_anywhere(bits):
         assert (unpack(data, bits, start, stop) == ids[start:stop]).all()
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_words_with_marks_are_encoded_from_their_parts():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["it's, they're. 'T'. don't'", "É, e\u0301, x\u0338. a\u00b2,", "1,000. ab.,;:! <|endoftext|>, a<|endoftext|>", "Σ. ΑΣ, ª,"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == [i for word in text.split() for i in encoder.tokenizer.encode(word, add_special_tokens=False).ids]
+    list(encoder.encode(["garden"]))
+    before = set(encoder)
+    list(encoder.encode(["garden, garden. garden!"]))
+    assert set(encoder) - before == {"garden,", "garden.", "garden!"} | ({"!"} - before)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_files_equal_plain_encoding(spark, prose):
     from tokenizers import Tokenizer
