@@ -33,7 +33,7 @@ def customer_clusters(leads: DataFrame, sales: DataFrame, lead_centres: Centres,
     """
 
     def cluster(centres: Centres) -> Column:
-        return nearest_centre(F.col("features"), centres, compact=True).getField("cluster").alias("cluster")
+        return nearest_centre(F.col("features"), centres).getField("cluster").alias("cluster")
 
     def rows(raw: DataFrame, spec: TableSpec, centres: Centres, *more: str) -> DataFrame:
         cleaned = encode(raw, spec).where("customer_id is not null")

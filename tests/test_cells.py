@@ -120,3 +120,25 @@ def test_only_decimal_numbers_are_numbers(spark, text):
         df.select(parse_number(F.col("age"), "age")).collect()
     good = spark.createDataFrame([(" 010",), ("-2.5",), (".5",), ("3.",)], "age string")
     assert [r[0] for r in good.select(parse_number(F.col("age"), "age")).collect()] == [10.0, -2.5, 0.5, 3.0]
+
+
+def test_generated_code_is_short_enough_to_compile(spark):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    import re
+
+    from leadlens.functions.vectors import nearest_centre
+    from leadlens.operators.cleaning import encode
+    from leadlens.operators.features import featurize
+    from leadlens.specs import LEADS
+
+    def longest(df):
+        text = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+        return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text)))
+
+    raw = spark.range(9).select(*[F.col("id").cast("string").alias(c) for c in LEADS.columns])
+    rows = featurize(encode(raw, LEADS), LEADS)
+    assert longest(rows) < 8000
+    centres = [[float(k)] * len(LEADS.features) for k in range(7)]
+    nearest = rows.select(nearest_centre(F.col("features"), centres).alias("n"))
+    assert longest(nearest) < 8000
+    assert [r.n.cluster for r in nearest.orderBy("n.cluster").collect()] == [0, 1, 1, 2, 3, 4, 4, 5, 6]
