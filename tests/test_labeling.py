@@ -57,6 +57,12 @@ def test_customers_are_not_broadcast(spark):
     assert "Broadcast" not in weighted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_labels_come_from_one_join_with_equal_rows_folded(spark):
+    weighted = labeling.labeled_weighted(leads(spark, ["a", "a", "b", "b", None, None]), sales(spark, ["a", "a", "z", None]))
+    assert sorted((r["customer_id"] or "", r["label"], r["weight"]) for r in weighted.collect()) == [("", 0.0, 1), ("a", 1.0, 4), ("b", 0.0, 1)]
+    assert weighted._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def test_conversion_counts(spark):
     lead_df = leads(spark, ["a", "b", "c", "c", None])
     sale_df = sales(spark, ["a", "a", "z", None])
