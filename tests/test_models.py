@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leadlens.functions.hashing import is_train
 from leadlens.operators import clustering, metrics
 from leadlens.operators.features import item
 from leadlens.plans import inputs, propensity, segmentation
@@ -15,6 +16,9 @@ def test_boosted_trees(spark, small):
     assert trees[0]["weight"] == 1.0 and all(t["weight"] == pytest.approx(0.1) for t in trees[1:])
     holdout = propensity.gbt_score_holdout(spark, small)
     assert {r["score"] for r in holdout.select("score").distinct().collect()} <= {0.0, 1.0}
+    assert "_salt" not in holdout._jdf.queryExecution().optimizedPlan().toString()  # rows are scored before they are repeated
+    labelled = inputs.labeled_features(spark, small).where(~is_train(F.col("customer_id"), inputs.SEED)).select("customer_id", "label")
+    assert holdout.select("customer_id", "label").exceptAll(labelled).isEmpty() and holdout.count() == labelled.count()
     scores = propensity.new_lead_scores(spark, small)
     bad = scores.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count()
     assert bad == 0
