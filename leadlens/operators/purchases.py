@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from leadlens.operators.order import running_totals, with_next
 from leadlens.session import saved
 
+#: Up to which position ranked items are copied to all tasks, as most leads look there for their offers.
+NEAR = 100
+
 
 def items_by_segment(buyers: DataFrame, items: DataFrame) -> DataFrame:
     """``(lead_cluster, item, buyers)``: how many buyers of a segment bought an item at least once.
@@ -60,6 +63,16 @@ def offer_recall(counts: DataFrame, buyers: DataFrame, offers: DataFrame) -> Dat
     )
 
 
+def set_scores(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(segments, item, buyers)``: how many buyers in each distinct set of segments bought an item.
+
+    There are few segments, so a join that deals items by segment would keep all
+    items of one in the memory of a task.  The sets, of which there are few too, go to the items instead.
+    """
+    members = sets.select("segments").distinct().select("segments", F.explode("segments").alias("lead_cluster"))
+    return counts.join(F.broadcast(members), "lead_cluster").groupBy("segments", "item").agg(F.sum("buyers").alias("buyers"))
+
+
 def top_offers(leads: DataFrame, counts: DataFrame, bought: DataFrame, most: int = 10) -> DataFrame:
     """``(customer_id, position, item, buyers)``: the items that most buyers in a lead's segments bought, best first.
 
@@ -76,17 +89,21 @@ def top_offers(leads: DataFrame, counts: DataFrame, bought: DataFrame, most: int
     sets = leads.where("customer_id is not null").groupBy("customer_id").agg(F.array_sort(F.collect_set("lead_cluster")).alias("segments"))
     sets = sets.join(owned.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id", "left")
     sets = saved(sets, "lead-segments")
-    members = sets.select("segments").distinct().select("segments", F.explode("segments").alias("lead_cluster"))
-    scores = members.join(counts, "lead_cluster").groupBy("segments", "item").agg(F.sum("buyers").alias("buyers"))
-    ranked = running_totals(scores.withColumn("n", F.lit(1)), "segments", [F.desc("buyers"), F.col("item")], ["n"])
+    ranked = running_totals(set_scores(sets, counts).withColumn("n", F.lit(1)), "segments", [F.desc("buyers"), F.col("item")], ["n"])
     ranked = saved(ranked.select("segments", F.col("n_upto").alias("position"), "item", "buyers"), "ranked-items")
 
     # at most ``most`` rows for each set of segments
     best = F.broadcast(ranked.where(F.col("position") <= most))
     fresh = sets.where("owned is null").join(best, "segments").select("customer_id", F.col("position").cast("int").alias("position"), "item", "buyers")
 
+    # All leads of a set share its first positions, so shuffled by position they would meet in a few tasks.
+    # Far positions are reached only by leads who own about as many items.
     reach = F.explode(F.sequence(F.lit(1).cast("long"), F.col("owned") + most)).alias("position")
-    found = sets.where("owned is not null").select("customer_id", "segments", reach).join(ranked, ["segments", "position"])
+    reached = sets.where("owned is not null").select("customer_id", "segments", reach)
+    near, far = F.col("position") <= NEAR, F.col("position") > NEAR
+    found = reached.where(near).join(F.broadcast(ranked.where(near)), ["segments", "position"]).union(
+        reached.where(far).join(ranked.where(far), ["segments", "position"])
+    )
     both = found.select("customer_id", "item", "position", "buyers").union(
         owned.select("customer_id", "item", F.lit(None), F.lit(None))
     )

@@ -10,7 +10,7 @@ from leadlens.operators.clustering import silhouette
 from leadlens.operators.importance import repeated
 from leadlens.operators.order import running_totals, with_next
 from leadlens.operators.profiles import conversion_cube
-from leadlens.operators.purchases import next_purchases, top_offers
+from leadlens.operators.purchases import next_purchases, set_scores, top_offers
 
 
 def test_following_rows_across_ranges(spark):
@@ -121,3 +121,26 @@ def test_offers_leave_out_what_a_lead_owns(spark):
         *[("a", i + 1, f"i{i:02}", 50 - i // 2) for i in range(10)],
         *[("b", i - 24, f"i{i:02}", 2 * (50 - i // 2) - 1) for i in range(25, 30)],
     ]
+
+
+def test_items_are_not_dealt_by_segment(spark):
+    sets = spark.createDataFrame([("a", [0, 1]), ("b", [0]), ("c", [0, 1])], "customer_id string, segments array<int>")
+    counts = spark.createDataFrame([(0, "x", 5), (1, "x", 2), (1, "y", 1)], "lead_cluster int, item string, buyers long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = set_scores(sets, counts)
+        assert "SortMergeJoin" not in scores._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, scores.collect())) == [([0], "x", 5), ([0, 1], "x", 7), ([0, 1], "y", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_offers_of_a_lead_who_owns_very_many_items(spark):
+    counts = [(0, f"i{i:03}", 900 - i) for i in range(300)]
+    bought = [("a", f"i{i:03}") for i in range(250)] + [("b", "i003")]
+    found = top_offers(
+        spark.createDataFrame([("a", 0), ("b", 0)], "customer_id string, lead_cluster int"),
+        spark.createDataFrame(counts, "lead_cluster int, item string, buyers long"), spark.createDataFrame(bought, "customer_id string, item string"),
+    ).orderBy("customer_id", "position").collect()
+    assert [r["item"] for r in found] == [f"i{i:03}" for i in (*range(250, 260), 0, 1, 2, *range(4, 11))]
